@@ -1,0 +1,28 @@
+"""Joining order facts to dimension tables.
+
+A dimension is broadcast only after its row count has been checked against a bound;
+beyond the bound the join is left to a shuffle join, where adaptive execution splits a
+hot key (such as the customer holding a tenth of all rows) across tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 5_000_000
+
+
+def join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``facts`` to ``dimension``, broadcasting the dimension when it has at most
+    ``row_limit`` rows (one counting job over the dimension decides)."""
+    if dimension.count() <= row_limit:
+        return facts.join(F.broadcast(dimension), on, how)
+    return facts.join(dimension, on, how)
