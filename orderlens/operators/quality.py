@@ -103,7 +103,12 @@ def drop_reason() -> Column:
 def annotate(raw: DataFrame) -> DataFrame:
     """Raw lines plus rule flags (one boolean column per rule), parsed values
     (``_date``, ``_quantity_number``, ``_quantity``, ``_unit_price``) and ``drop_reason``."""
-    df = with_first_copy(raw)
+    return add_rule_columns(with_first_copy(raw))
+
+
+def add_rule_columns(df: DataFrame) -> DataFrame:
+    """Rule flags, parsed values and drop reason for lines that already carry
+    ``_first_row_no`` (the row number of their first copy, null when unique)."""
     df = df.withColumns(_rule_columns())
     df = df.withColumns(
         {

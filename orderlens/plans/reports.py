@@ -19,6 +19,7 @@ from orderlens.operators import approx, customers, exports, models, orders, peri
 from orderlens.operators import quality as Q
 from orderlens.operators import summaries as S
 from orderlens.plans import etl
+from orderlens.plans.incremental import ExportLoader
 from orderlens.plans import warehouse as W
 from orderlens.sources import partner_csv, tables
 
@@ -381,3 +382,17 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.customer_kmeans_segments(clean_lines(spark, source_dir))
+
+
+# ---- incremental loading -------------------------------------------------------------
+
+
+def incremental_export_load(spark: SparkSession, source_dir: str, files_per_run: int = 32) -> DataFrame:
+    """Load the export files in arrival order, ``files_per_run`` at a time, into the
+    durable clean table (re-sent files replace earlier deliveries); returns the table
+    of the latest committed run. Calling it again loads only what is new."""
+    location = session.output_location(spark, source_dir, "incremental")
+    W.check_no_overlap(location, [source_dir])
+    loader = ExportLoader(spark, location)
+    loader.run_until_done(tables.order_rows(spark, source_dir), tables.order_exports(spark, source_dir), files_per_run)
+    return loader.clean_orders()
