@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import text as T
 from orderlens.operators.joins import join_dimension
+from orderlens.operators.quality_sql import strip_sql, with_clean_orders
 from orderlens.operators.scan import prefix_aggregate, rank_by
 
 
@@ -237,3 +238,87 @@ def unknown_customers(clean: DataFrame, regions: DataFrame) -> DataFrame:
     )
     known = regions.select("customer_id")
     return join_dimension(per_customer, known, "customer_id", how="left_anti").orderBy("customer_id")
+
+
+
+# The customer reports stated as DuckDB SQL over the ``order_rows`` and
+# ``customer_regions`` views.
+_REGION = strip_sql("lower(region)")
+_WITH_REGIONS = (
+    f", regions AS (SELECT customer_id, CASE WHEN {_REGION} <> '' THEN {_REGION} END AS region "
+    "FROM customer_regions), "
+    "lines AS (SELECT c.*, coalesce(r.region, 'unknown') AS region FROM clean_orders c "
+    "LEFT JOIN regions r ON r.customer_id = c.customer_id)\n"
+)
+REGIONAL_REVENUE_SQL = with_clean_orders(
+    _WITH_REGIONS
+    + "SELECT region, sum(revenue) AS total_revenue, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, "
+    "CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS lines "
+    "FROM lines GROUP BY region ORDER BY total_revenue DESC, region"
+)
+TOP_CUSTOMERS_PER_REGION_SQL = with_clean_orders(
+    _WITH_REGIONS
+    + "SELECT region, CAST(rank AS INTEGER) AS rank, customer_id, total_spend FROM ("
+    "SELECT region, customer_id, total_spend, row_number() OVER (PARTITION BY region "
+    "ORDER BY total_spend DESC, customer_id) AS rank FROM ("
+    "SELECT region, customer_id, sum(revenue) AS total_spend FROM lines WHERE customer_id IS NOT NULL "
+    "GROUP BY 1, 2)) WHERE rank <= 5 ORDER BY region, rank"
+)
+CUSTOMER_LIFETIME_SQL = with_clean_orders(
+    "SELECT customer_id, min(CAST(date AS DATE)) AS first_order_date, max(CAST(date AS DATE)) AS last_order_date, "
+    "CAST(count(DISTINCT year_month) AS BIGINT) AS active_months, "
+    "CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(count(*) AS BIGINT) AS lines, "
+    "sum(revenue) AS total_spend FROM clean_orders WHERE customer_id IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+_MONTH_KEY = "CAST(substr(year_month, 1, 4) AS INT) * 12 + CAST(substr(year_month, 6, 2) AS INT)"
+MONTHLY_COHORT_RETENTION_SQL = with_clean_orders(
+    f", m AS (SELECT DISTINCT customer_id, year_month, {_MONTH_KEY} AS k FROM clean_orders "
+    "WHERE customer_id IS NOT NULL), "
+    "c AS (SELECT customer_id, min(year_month) AS cohort_month, min(k) AS ck FROM m GROUP BY 1), "
+    "z AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)\n"
+    "SELECT c.cohort_month, CAST(m.k - c.ck AS INTEGER) AS months_since, "
+    "CAST(count(DISTINCT m.customer_id) AS BIGINT) AS active_customers, CAST(z.cohort_size AS BIGINT) AS cohort_size, "
+    "count(DISTINCT m.customer_id) / z.cohort_size AS retention "
+    "FROM m JOIN c USING (customer_id) JOIN z USING (cohort_month) "
+    "GROUP BY c.cohort_month, m.k - c.ck, z.cohort_size ORDER BY 1, 2"
+)
+CUSTOMER_RFM_SEGMENTS_SQL = with_clean_orders(
+    ", b AS (SELECT customer_id, CAST(DATE '2025-01-01' - max(CAST(date AS DATE)) AS INTEGER) AS recency_days, "
+    "CAST(count(DISTINCT order_id) AS BIGINT) AS frequency, sum(revenue) AS monetary FROM clean_orders "
+    "WHERE customer_id IS NOT NULL GROUP BY 1)\n"
+    "SELECT customer_id, recency_days, frequency, monetary, "
+    "CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / count(*) OVER ()) AS INTEGER) AS r_score, "
+    "CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / count(*) OVER ()) AS INTEGER) AS f_score, "
+    "CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / count(*) OVER ()) AS INTEGER) AS m_score "
+    "FROM b ORDER BY customer_id"
+)
+NEW_VS_RETURNING_MONTHLY_SQL = with_clean_orders(
+    ", m AS (SELECT customer_id, year_month, sum(revenue) AS revenue FROM clean_orders "
+    "WHERE customer_id IS NOT NULL GROUP BY 1, 2), "
+    "f AS (SELECT customer_id, min(year_month) AS first_month FROM m GROUP BY 1)\n"
+    "SELECT year_month, CAST(count(*) FILTER (WHERE year_month = first_month) AS BIGINT) AS new_customers, "
+    "CAST(count(*) FILTER (WHERE year_month > first_month) AS BIGINT) AS returning_customers, "
+    "coalesce(sum(revenue) FILTER (WHERE year_month = first_month), 0.0) AS new_revenue, "
+    "coalesce(sum(revenue) FILTER (WHERE year_month > first_month), 0.0) AS returning_revenue "
+    "FROM m JOIN f USING (customer_id) GROUP BY 1 ORDER BY 1"
+)
+CUSTOMER_CATEGORY_MIX_SQL = with_clean_orders(
+    "SELECT customer_id, category, spend, CASE WHEN sum(spend) OVER (PARTITION BY customer_id) <> 0 "
+    "THEN spend / sum(spend) OVER (PARTITION BY customer_id) END AS spend_share FROM ("
+    "SELECT customer_id, category, sum(revenue) AS spend FROM clean_orders WHERE customer_id IS NOT NULL "
+    "GROUP BY 1, 2) ORDER BY 1, 2"
+)
+REVENUE_CONCENTRATION_SQL = with_clean_orders(
+    ", s AS (SELECT customer_id, sum(revenue) AS total_spend FROM clean_orders WHERE customer_id IS NOT NULL "
+    "GROUP BY 1), r AS (SELECT total_spend, row_number() OVER (ORDER BY total_spend DESC, customer_id) AS pos, "
+    "count(*) OVER () AS n, sum(total_spend) OVER () AS total FROM s), "
+    "p AS (SELECT unnest([1, 10, 50]) AS top_percent)\n"
+    "SELECT CAST(p.top_percent AS INTEGER) AS top_percent, CAST(ceil(p.top_percent * max(r.n) / 100) AS BIGINT) "
+    "AS customers, sum(r.total_spend) FILTER (WHERE r.pos <= ceil(p.top_percent * r.n / 100)) / max(r.total) "
+    "AS revenue_share FROM p, r GROUP BY p.top_percent ORDER BY 1"
+)
+UNKNOWN_CUSTOMERS_SQL = with_clean_orders(
+    "SELECT customer_id, CAST(count(*) AS BIGINT) AS lines, sum(revenue) AS total_revenue FROM clean_orders c "
+    "WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customer_regions r "
+    "WHERE r.customer_id = c.customer_id) GROUP BY 1 ORDER BY 1"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.graph import connected_components
+from orderlens.operators.quality_sql import with_clean_orders
 
 
 def order_totals(clean: DataFrame) -> DataFrame:
@@ -78,3 +79,23 @@ def linked_order_customers(clean: DataFrame) -> DataFrame:
         .select(F.col("vertex").alias("customer_id"), F.col("component").alias("group_id"), "group_size")
         .orderBy("group_id", "customer_id")
     )
+
+
+# The order reports stated as DuckDB SQL over the ``order_rows`` view.
+ORDER_TOTALS_SQL = with_clean_orders(
+    "SELECT order_id, CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS total_quantity, "
+    "sum(revenue) AS order_revenue, CAST(count(DISTINCT product) AS BIGINT) AS products, "
+    "CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, min(date) AS first_date, max(date) AS last_date "
+    "FROM clean_orders WHERE order_id IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+ORDER_SIZE_DISTRIBUTION_SQL = with_clean_orders(
+    "SELECT lines_per_order, CAST(count(*) AS BIGINT) AS orders FROM ("
+    "SELECT order_id, CAST(count(*) AS BIGINT) AS lines_per_order FROM clean_orders "
+    "WHERE order_id IS NOT NULL GROUP BY 1) GROUP BY 1 ORDER BY 1"
+)
+ORDER_ID_CONFLICTS_SQL = with_clean_orders(
+    "SELECT order_id, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, "
+    "CAST(count(DISTINCT date) AS BIGINT) AS dates, CAST(count(*) AS BIGINT) AS lines FROM clean_orders "
+    "WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT customer_id) > 1 OR count(DISTINCT date) > 1 "
+    "ORDER BY 1"
+)

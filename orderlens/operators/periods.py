@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.quality_sql import with_clean_orders
 from orderlens.operators.scan import prefix_aggregate
 
 
@@ -162,3 +163,65 @@ def daily_revenue_anomalies(clean: DataFrame, window_days: int = 28, threshold:
         )
         .orderBy("order_date")
     )
+
+
+# The period reports stated as DuckDB SQL over the ``order_rows`` view.
+WEEKLY_TOTALS_SQL = with_clean_orders(
+    "SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, sum(revenue) AS total_revenue, "
+    "CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(sum(quantity) AS BIGINT) AS total_quantity "
+    "FROM clean_orders GROUP BY 1 ORDER BY 1"
+)
+DAILY_REVENUE_SQL = with_clean_orders(
+    "SELECT CAST(date AS DATE) AS order_date, sum(revenue) AS total_revenue, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(count(DISTINCT order_id) AS BIGINT) AS order_count FROM clean_orders GROUP BY 1 ORDER BY 1"
+)
+RUNNING_REVENUE_BY_MONTH_SQL = with_clean_orders(
+    "SELECT year_month, total_revenue, sum(total_revenue) OVER (ORDER BY year_month) AS cumulative_revenue "
+    "FROM (SELECT year_month, sum(revenue) AS total_revenue FROM clean_orders GROUP BY 1) ORDER BY year_month"
+)
+MONTH_OVER_MONTH_GROWTH_SQL = with_clean_orders(
+    "WITH m AS (SELECT year_month, sum(revenue) AS total_revenue, "
+    "CAST(substr(year_month, 1, 4) AS INT) * 12 + CAST(substr(year_month, 6, 2) AS INT) AS k "
+    "FROM clean_orders GROUP BY 1) "
+    "SELECT a.year_month, a.total_revenue, b.total_revenue AS previous_revenue, "
+    "CASE WHEN b.total_revenue <> 0 THEN (a.total_revenue - b.total_revenue) / b.total_revenue END AS growth "
+    "FROM m a LEFT JOIN m b ON b.k = a.k - 1 ORDER BY a.year_month"
+)
+STATUS_BY_MONTH_SQL = with_clean_orders(
+    "SELECT year_month, status, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, sum(revenue) AS total_revenue "
+    "FROM clean_orders WHERE status IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"
+)
+REFUND_RATE_BY_MONTH_SQL = with_clean_orders(
+    "SELECT year_month, total_revenue, refunded_revenue, "
+    "CASE WHEN total_revenue <> 0 THEN refunded_revenue / total_revenue END AS refund_share FROM ("
+    "SELECT year_month, sum(revenue) AS total_revenue, "
+    "coalesce(sum(revenue) FILTER (WHERE status = 'refunded'), 0.0) AS refunded_revenue "
+    "FROM clean_orders GROUP BY 1) ORDER BY year_month"
+)
+CATEGORY_MONTH_REVENUE_SQL = with_clean_orders(
+    "SELECT category, year_month, total_revenue, total_quantity, "
+    "CASE WHEN sum(total_revenue) OVER (PARTITION BY year_month) <> 0 "
+    "THEN total_revenue / sum(total_revenue) OVER (PARTITION BY year_month) END AS month_share FROM ("
+    "SELECT category, year_month, sum(revenue) AS total_revenue, CAST(sum(quantity) AS BIGINT) AS total_quantity "
+    "FROM clean_orders GROUP BY 1, 2) ORDER BY year_month, category"
+)
+CATEGORY_MONTH_ROLLUP_SQL = with_clean_orders(
+    "SELECT CAST(CASE grouping(category, year_month) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level, "
+    "category, year_month, sum(revenue) AS total_revenue, CAST(count(*) AS BIGINT) AS lines "
+    "FROM clean_orders GROUP BY ROLLUP (category, year_month) ORDER BY 1, 2, 3"
+)
+DAILY_REVENUE_ANOMALIES_SQL = with_clean_orders(
+    "WITH d AS (SELECT CAST(date AS DATE) AS order_date, sum(revenue) AS revenue FROM clean_orders GROUP BY 1), "
+    "cal AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) "
+    "AS order_date FROM d), "
+    "s AS (SELECT cal.order_date, coalesce(d.revenue, 0.0) AS revenue FROM cal LEFT JOIN d USING (order_date)), "
+    "w AS (SELECT order_date, revenue, "
+    "avg(revenue) OVER (ORDER BY order_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS trailing_mean, "
+    "stddev_samp(revenue) OVER (ORDER BY order_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS trailing_stdev, "
+    "count(*) OVER (ORDER BY order_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS n FROM s) "
+    "SELECT order_date, revenue, trailing_mean, trailing_stdev, "
+    "CASE WHEN trailing_stdev <> 0 THEN (revenue - trailing_mean) / trailing_stdev END AS z_score, "
+    "coalesce(abs(CASE WHEN trailing_stdev <> 0 THEN (revenue - trailing_mean) / trailing_stdev END) > 3, false) "
+    "AS anomaly FROM w WHERE n = 28 ORDER BY order_date"
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import text as T
+from orderlens.operators.quality_sql import blank_sql, missing_sql, strip_sql, with_clean_orders
 
 
 def top_products_per_category(clean: DataFrame, n: int = 3) -> DataFrame:
@@ -153,3 +154,62 @@ def frequent_product_pairs(clean: DataFrame, min_orders: int = 20) -> DataFrame:
         .withColumn("support", F.col("orders") / F.lit(max(n_orders, 1)))
         .orderBy(F.desc("orders"), "product_a", "product_b")
     )
+
+
+# The product reports stated as DuckDB SQL over the ``order_rows`` view.
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_clean_orders(
+    "SELECT category, CAST(rank AS INTEGER) AS rank, product, total_revenue FROM ("
+    "SELECT category, product, total_revenue, row_number() OVER (PARTITION BY category "
+    "ORDER BY total_revenue DESC, product) AS rank FROM ("
+    "SELECT category, product, sum(revenue) AS total_revenue FROM clean_orders GROUP BY 1, 2)) "
+    "WHERE rank <= 3 ORDER BY category, rank"
+)
+REFUND_RATE_BY_CATEGORY_SQL = with_clean_orders(
+    "SELECT category, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(count(*) FILTER (WHERE status = 'refunded') AS BIGINT) AS refunded_lines, "
+    "count(*) FILTER (WHERE status = 'refunded') / count(*) AS refund_rate, sum(revenue) AS total_revenue, "
+    "coalesce(sum(revenue) FILTER (WHERE status = 'refunded'), 0.0) AS refunded_revenue "
+    "FROM clean_orders GROUP BY 1 ORDER BY 1"
+)
+REFUND_RATE_BY_PRODUCT_SQL = with_clean_orders(
+    "SELECT product, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(count(*) FILTER (WHERE status = 'refunded') AS BIGINT) AS refunded_lines, "
+    "count(*) FILTER (WHERE status = 'refunded') / count(*) AS refund_rate, "
+    "coalesce(sum(revenue) FILTER (WHERE status = 'refunded'), 0.0) AS refunded_revenue "
+    "FROM clean_orders GROUP BY 1 ORDER BY 1"
+)
+PRODUCT_MONTHLY_RANK_SQL = with_clean_orders(
+    "SELECT year_month, product, total_revenue, CAST(dense_rank() OVER (PARTITION BY year_month "
+    "ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank FROM ("
+    "SELECT year_month, product, sum(revenue) AS total_revenue FROM clean_orders GROUP BY 1, 2) "
+    "ORDER BY year_month, revenue_rank, product"
+)
+PRODUCT_PRICE_HISTORY_SQL = with_clean_orders(
+    "SELECT product, unit_price, min(CAST(date AS DATE)) AS first_date, max(CAST(date AS DATE)) AS last_date, "
+    "CAST(count(*) AS BIGINT) AS lines FROM clean_orders GROUP BY 1, 2 ORDER BY 1, 2"
+)
+PRICE_OUTLIERS_SQL = with_clean_orders(
+    ", m AS (SELECT product, quantile_cont(unit_price, 0.5) AS median_price FROM clean_orders GROUP BY 1)\n"
+    "SELECT row_no, product, unit_price, median_price FROM clean_orders JOIN m USING (product) "
+    "WHERE unit_price < median_price * 0.5 OR unit_price > median_price * 2 OR unit_price <= 0 ORDER BY row_no"
+)
+PRODUCT_SPELLING_VARIANTS_SQL = (
+    "WITH raw AS (SELECT " + missing_sql("product") + " AS raw FROM order_rows WHERE NOT " + blank_sql("product")
+    + "), s AS (SELECT raw, count(*) AS n, " + strip_sql("lower(raw)") + " AS product_key FROM raw GROUP BY raw)\n"
+    "SELECT product_key, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(n) AS BIGINT) AS lines, "
+    "first(raw ORDER BY n DESC, raw) AS most_common_spelling FROM s GROUP BY 1 ORDER BY 1"
+)
+PRODUCT_CATEGORY_CONSISTENCY_SQL = with_clean_orders(
+    ", c AS (SELECT product, category, count(*) AS n FROM clean_orders GROUP BY 1, 2), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY n DESC, category) AS pick FROM c)\n"
+    "SELECT product, CAST(count(*) AS BIGINT) AS categories, CAST(sum(n) AS BIGINT) AS lines, "
+    "max(category) FILTER (WHERE pick = 1) AS main_category, max(n) FILTER (WHERE pick = 1) / sum(n) AS main_share "
+    "FROM r GROUP BY 1 ORDER BY 1"
+)
+FREQUENT_PRODUCT_PAIRS_SQL = with_clean_orders(
+    ", b AS (SELECT DISTINCT order_id, product FROM clean_orders WHERE order_id IS NOT NULL), "
+    "n AS (SELECT count(DISTINCT order_id) AS n FROM b)\n"
+    "SELECT x.product AS product_a, y.product AS product_b, CAST(count(*) AS BIGINT) AS orders, "
+    "count(*) / max(n.n) AS support FROM b x JOIN b y ON x.order_id = y.order_id AND x.product < y.product, n "
+    "GROUP BY 1, 2 HAVING count(*) >= 20 ORDER BY orders DESC, product_a, product_b"
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.contract import MISSING_TOKENS, REQUIRED_COLUMNS
 from orderlens.functions import text as T
+from orderlens.operators.quality_sql import blank_sql, missing_sql
 
 
 def _long(raw: DataFrame) -> DataFrame:
@@ -44,3 +45,23 @@ def null_token_counts(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .orderBy("column_name", "token")
     )
+
+
+def _profile_sql(c: str) -> str:
+    m = missing_sql(c)
+    return (
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {m} IS NULL) AS BIGINT) AS missing, "
+        f"CAST(count(*) FILTER (WHERE {blank_sql(c)}) AS BIGINT) AS blank, "
+        f"CAST(count(DISTINCT {m}) AS BIGINT) AS distinct_values, CAST(max(length({m})) AS INTEGER) AS max_length "
+        "FROM order_rows"
+    )
+
+
+# The raw-field profiles stated as DuckDB SQL over the ``order_rows`` view.
+COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_sql(c) for c in REQUIRED_COLUMNS)
+NULL_TOKEN_COUNTS_SQL = (
+    "SELECT column_name, token, CAST(count(*) AS BIGINT) AS occurrences FROM ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS token FROM order_rows" for c in REQUIRED_COLUMNS)
+    + ") WHERE token IN (" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    + ") GROUP BY 1, 2 ORDER BY 1, 2"
+)

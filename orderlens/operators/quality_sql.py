@@ -24,10 +24,14 @@ def _m(c: str) -> str:
     return f"(CASE WHEN {c} IS NULL OR {c} IN ({_TOKENS}) THEN NULL ELSE {c} END)"
 
 
-def _strip(x: str) -> str:
+def strip_sql(x: str) -> str:
+    """SQL that strips Unicode white space from both ends of ``x``."""
     return f"trim({x}, {_WS})"
 
 
+_strip = strip_sql
+
+
 def _number(c: str) -> str:
     s = _strip(_m(c))
     return (
@@ -41,10 +45,19 @@ def _whole(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END)"
 
 
-def _blank(c: str) -> str:
+def blank_sql(c: str) -> str:
+    """SQL that is true when column ``c`` is missing or only white space."""
     return f"coalesce({_strip(_m(c))} = '', true)"
 
 
+def missing_sql(c: str) -> str:
+    """SQL for column ``c`` with missing-value tokens as null."""
+    return _m(c)
+
+
+_blank = blank_sql
+
+
 def _date(c: str) -> str:
     s = _m(c)
     return (
@@ -57,8 +70,10 @@ def _date(c: str) -> str:
     )
 
 
-# Every raw line with its rule flags, parsed values and first failing cleaning step.
-ANNOTATED_ORDER_ROWS_SQL = f"""
+def annotated_sql(source: str = "order_rows") -> str:
+    """Every raw line of ``source`` with its rule flags, parsed values and first
+    failing cleaning step."""
+    return f"""
 SELECT *,
   CASE
     WHEN duplicate_rows THEN 'duplicate'
@@ -88,12 +103,14 @@ FROM (
     {_number("quantity")} AS q_number,
     {_whole("quantity")} AS q_whole,
     {_number("unit_price")} AS p_number
-  FROM order_rows
+  FROM {source}
 ) flagged
 """
 
-# The clean order table: the kept lines, typed and normalized, with revenue.
-CLEAN_ORDERS_SQL = f"""
+
+def clean_sql(source: str = "order_rows") -> str:
+    """The clean order table over ``source``: kept lines, typed and normalized."""
+    return f"""
 SELECT row_no,
   {_m("order_id")} AS order_id,
   {_m("customer_id")} AS customer_id,
@@ -105,11 +122,16 @@ SELECT row_no,
   {_strip("lower(" + _m("status") + ")")} AS status,
   q_whole * p_number AS revenue,
   strftime(p_date, '%Y-%m') AS year_month
-FROM ({ANNOTATED_ORDER_ROWS_SQL}) annotated
+FROM ({annotated_sql(source)}) annotated
 WHERE drop_reason IS NULL
 """
 
 
+ANNOTATED_ORDER_ROWS_SQL = annotated_sql()
+# The clean order table: the kept lines, typed and normalized, with revenue.
+CLEAN_ORDERS_SQL = clean_sql()
+
+
 def with_clean_orders(query: str) -> str:
     """Prefix a query over ``clean_orders`` with the clean table as a CTE."""
     return f"WITH clean_orders AS ({CLEAN_ORDERS_SQL})\n{query}"
@@ -137,6 +159,17 @@ VALIDATION_REPORT_SQL = with_annotated(
     + ") WHERE violations > 0 ORDER BY rule_order"
 )
 
+# Violations per rule for all eleven rules, zero counts included.
+VALIDATION_COUNTS_SQL = with_annotated(
+    "SELECT rule, rule_order, violations FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{r}' AS rule, CAST({i + 1} AS INTEGER) AS rule_order, "
+        f"CAST(count(*) FILTER (WHERE {r}) AS BIGINT) AS violations FROM annotated"
+        for i, r in enumerate(_RULE_COLUMNS)
+    )
+    + ") ORDER BY rule_order"
+)
+
 # Every line broken by a row-flagging rule, with the broken rules in order.
 BAD_ROWS_SQL = with_annotated(
     "SELECT row_no, list_filter(["
@@ -173,3 +206,25 @@ REJECTED_ROWS_SQL = with_annotated(
     "SELECT row_no, export_id, drop_reason, " + ", ".join(_FIELDS)
     + " FROM annotated WHERE drop_reason IS NOT NULL"
 )
+
+_FLAGGED = " OR ".join(r for r in _RULE_COLUMNS if r != "unit_price_not_numeric")
+
+# The counts of one run of the whole job.
+RUN_SUMMARY_SQL = with_annotated(
+    "SELECT CAST(count(*) AS BIGINT) AS rows_ingested, CAST("
+    + " + ".join(f"CAST(count(*) FILTER (WHERE {r}) > 0 AS INTEGER)" for r in _RULE_COLUMNS)
+    + f" AS BIGINT) AS issues_found, CAST(count(*) FILTER (WHERE {_FLAGGED}) AS BIGINT) AS bad_rows_flagged, "
+    "CAST(count(*) FILTER (WHERE drop_reason IS NOT NULL) AS BIGINT) AS rows_dropped, "
+    "CAST(count(*) FILTER (WHERE drop_reason IS NULL) AS BIGINT) AS rows_clean, "
+    "CAST(5 AS INTEGER) AS aggregates_built, CAST(6 AS INTEGER) AS tables_created FROM annotated"
+)
+
+# The latest delivery of each file name among deliveries with lines, and the clean
+# table over those lines only.
+CURRENT_DELIVERIES_CLEAN_SQL = (
+    "WITH delivered AS (SELECT * FROM order_exports WHERE export_id IN (SELECT export_id FROM order_rows)), "
+    "current_exports AS (SELECT export_id FROM (SELECT export_id, row_number() OVER (PARTITION BY file_name "
+    "ORDER BY received_at DESC, export_id DESC) AS r FROM delivered) WHERE r = 1), "
+    "current_rows AS (SELECT * FROM order_rows WHERE export_id IN (SELECT export_id FROM current_exports))\n"
+    + clean_sql("current_rows")
+)

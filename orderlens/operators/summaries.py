@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.quality_sql import with_clean_orders
+
 
 def require_revenue(clean: DataFrame) -> None:
     """Refuse a frame that has not been through cleaning (no revenue column)."""
@@ -93,3 +95,43 @@ def build_summaries(clean: DataFrame) -> dict[str, DataFrame]:
         "status_breakdown": status_breakdown(clean),
         "customer_summary": customer_summary(clean),
     }
+
+
+# The five summaries stated as DuckDB SQL over a ``clean_orders`` relation, and as
+# complete statements over the ``order_rows`` view.
+SUMMARY_QUERIES = {
+    "revenue_by_category": (
+        "SELECT category, sum(revenue) AS total_revenue FROM clean_orders WHERE category IS NOT NULL "
+        "GROUP BY category ORDER BY total_revenue DESC, category"
+    ),
+    "monthly_totals": (
+        "SELECT year_month, sum(revenue) AS total_revenue, "
+        "CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, "
+        "CAST(sum(quantity) AS BIGINT) AS total_quantity FROM clean_orders GROUP BY year_month ORDER BY year_month"
+    ),
+    "top_products": (
+        "SELECT product, sum(revenue) AS total_revenue FROM clean_orders GROUP BY product "
+        "ORDER BY total_revenue DESC, product LIMIT 5"
+    ),
+    "status_breakdown": (
+        "SELECT status, CAST(count(order_id) AS BIGINT) AS order_count, sum(revenue) AS total_revenue "
+        "FROM clean_orders WHERE status IS NOT NULL GROUP BY status ORDER BY total_revenue DESC, status"
+    ),
+    "customer_summary": (
+        "SELECT customer_id, sum(revenue) AS total_spend, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, "
+        "avg(revenue) AS avg_order_value FROM clean_orders WHERE customer_id IS NOT NULL GROUP BY customer_id "
+        "ORDER BY total_spend DESC, customer_id"
+    ),
+}
+REVENUE_BY_CATEGORY_SQL = with_clean_orders(SUMMARY_QUERIES["revenue_by_category"])
+MONTHLY_TOTALS_SQL = with_clean_orders(SUMMARY_QUERIES["monthly_totals"])
+TOP_PRODUCTS_SQL = with_clean_orders(SUMMARY_QUERIES["top_products"])
+STATUS_BREAKDOWN_SQL = with_clean_orders(SUMMARY_QUERIES["status_breakdown"])
+CUSTOMER_SUMMARY_SQL = with_clean_orders(SUMMARY_QUERIES["customer_summary"])
+
+
+def over_published_sql(query: str) -> str:
+    """A query over the published tables, with each table stated as a CTE over the
+    ``order_rows`` view."""
+    ctes = "".join(f", {name} AS ({body})" for name, body in SUMMARY_QUERIES.items())
+    return with_clean_orders(ctes + "\n" + query)

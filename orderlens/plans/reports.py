@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens import session
 from orderlens.operators import approx, customers, exports, models, orders, periods, products, profiling
 from orderlens.operators import quality as Q
+from orderlens.operators.quality_sql import with_clean_orders
 from orderlens.operators import summaries as S
 from orderlens.plans import etl
 from orderlens.plans.incremental import ExportLoader
@@ -116,6 +117,26 @@ def _published(spark: SparkSession, source_dir: str) -> str:
     return location
 
 
+# The documented queries stated as DuckDB SQL over the ``order_rows`` view, with the
+# published tables as CTEs.
+SQL_CATEGORY_REVENUE_SQL = S.over_published_sql(W.CATEGORY_REVENUE_SQL)
+SQL_BEST_MONTH_SQL = S.over_published_sql(W.BEST_MONTH_SQL)
+SQL_TOP_CUSTOMERS_SQL = S.over_published_sql(W.TOP_CUSTOMERS_SQL)
+SQL_REFUNDED_TOTALS_SQL = S.over_published_sql(W.REFUNDED_TOTALS_SQL)
+SQL_TOP_CATEGORIES_SQL = S.over_published_sql(W.TOP_CATEGORIES_SQL)
+# What publish_clean_orders stores and what publish_summaries reports.
+PUBLISHED_CLEAN_ORDERS_SQL = with_clean_orders(
+    "SELECT order_id, customer_id, date, product, category, quantity, unit_price, status, revenue, year_month "
+    "FROM clean_orders"
+)
+PUBLISHED_SUMMARY_COUNTS_SQL = S.over_published_sql(
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}"
+        for name in S.SUMMARY_QUERIES
+    )
+)
+
+
 def sql_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.sql_over_published(spark, _published(spark, source_dir), W.CATEGORY_REVENUE_SQL)
 
