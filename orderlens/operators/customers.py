@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import text as T
+from orderlens.functions.money import money_key
 from orderlens.operators.joins import join_dimension
 from orderlens.operators.quality_sql import strip_sql, with_clean_orders
 from orderlens.operators.scan import prefix_aggregate, rank_by
+from orderlens.session import materialize
 
 
 def customer_region_table(regions: DataFrame) -> DataFrame:
@@ -141,9 +143,12 @@ def customer_rfm_segments(clean: DataFrame, as_of: str = "2025-01-01") -> DataFr
         )
         .withColumn("recency_days", F.datediff(F.lit(as_of).cast("date"), F.col("_last")).cast("int"))
     )
+    # One row per customer, stored once: the three rank scans and the count read it
+    # instead of re-reading the order lines.
+    base = materialize(base)
     ranked = rank_by(base, "recency_days", "_r_rank", descending=True)
     ranked = rank_by(ranked, "frequency", "_f_rank")
-    ranked = rank_by(ranked, "monetary", "_m_rank")
+    ranked = rank_by(ranked.withColumn("_m_key", money_key("monetary")), "_m_key", "_m_rank")
     # The customer count is one scalar; it enters the plan as a literal.
     n = base.count()
 
@@ -202,7 +207,8 @@ def revenue_concentration(customer_summary: DataFrame, percents=(1, 10, 50)) ->
     before it. The top-k sum is then the spend before the value holding position k plus
     the tied customers taken from it, so no customer list is ever ordered in one task.
     """
-    spend = customer_summary.select("customer_id", "total_spend")
+    # Stored once, so both scans and the totals see the same sums.
+    spend = materialize(customer_summary.select("customer_id", "total_spend"))
     values = spend.groupBy("total_spend").agg(F.count(F.lit(1)).alias("_n"), F.sum("total_spend").alias("_s"))
     values = values.withColumn("_key", -F.col("total_spend"))
     values = prefix_aggregate(values, "_key", "_n", "sum", strict=True, out="_n_before")
@@ -289,7 +295,7 @@ CUSTOMER_RFM_SEGMENTS_SQL = with_clean_orders(
     "SELECT customer_id, recency_days, frequency, monetary, "
     "CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / count(*) OVER ()) AS INTEGER) AS r_score, "
     "CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / count(*) OVER ()) AS INTEGER) AS f_score, "
-    "CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / count(*) OVER ()) AS INTEGER) AS m_score "
+    "CAST(1 + floor(5 * (rank() OVER (ORDER BY round(monetary, 6)) - 1) / count(*) OVER ()) AS INTEGER) AS m_score "
     "FROM b ORDER BY customer_id"
 )
 NEW_VS_RETURNING_MONTHLY_SQL = with_clean_orders(

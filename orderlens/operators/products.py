@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import text as T
+from orderlens.functions.money import money_key
 from orderlens.operators.quality_sql import blank_sql, missing_sql, strip_sql, with_clean_orders
 
 
@@ -56,7 +57,7 @@ def refund_rate_by_product(clean: DataFrame) -> DataFrame:
 def product_monthly_rank(clean: DataFrame) -> DataFrame:
     """Every product's dense revenue rank within each month (1 = highest)."""
     cells = clean.groupBy("year_month", "product").agg(F.sum("revenue").alias("total_revenue"))
-    w = Window.partitionBy("year_month").orderBy(F.desc("total_revenue"))
+    w = Window.partitionBy("year_month").orderBy(money_key("total_revenue").desc())
     return cells.withColumn("revenue_rank", F.dense_rank().over(w).cast("int")).orderBy(
         "year_month", "revenue_rank", "product"
     )
@@ -180,7 +181,7 @@ REFUND_RATE_BY_PRODUCT_SQL = with_clean_orders(
 )
 PRODUCT_MONTHLY_RANK_SQL = with_clean_orders(
     "SELECT year_month, product, total_revenue, CAST(dense_rank() OVER (PARTITION BY year_month "
-    "ORDER BY total_revenue DESC) AS INTEGER) AS revenue_rank FROM ("
+    "ORDER BY round(total_revenue, 6) DESC) AS INTEGER) AS revenue_rank FROM ("
     "SELECT year_month, product, sum(revenue) AS total_revenue FROM clean_orders GROUP BY 1, 2) "
     "ORDER BY year_month, revenue_rank, product"
 )

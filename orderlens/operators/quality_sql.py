@@ -132,14 +132,24 @@ ANNOTATED_ORDER_ROWS_SQL = annotated_sql()
 CLEAN_ORDERS_SQL = clean_sql()
 
 
+def with_cte(name: str, body: str, query: str) -> str:
+    """Prefix ``query`` with ``name AS (body)`` as its first CTE; a query that has a
+    WITH clause of its own keeps its CTEs after that one."""
+    head = f"WITH {name} AS ({body})"
+    stripped = query.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        return f"{head},\n{stripped[5:]}"
+    return f"{head}\n{query}"
+
+
 def with_clean_orders(query: str) -> str:
     """Prefix a query over ``clean_orders`` with the clean table as a CTE."""
-    return f"WITH clean_orders AS ({CLEAN_ORDERS_SQL})\n{query}"
+    return with_cte("clean_orders", CLEAN_ORDERS_SQL, query)
 
 
 def with_annotated(query: str) -> str:
     """Prefix a query over ``annotated`` with the annotated raw lines as a CTE."""
-    return f"WITH annotated AS ({ANNOTATED_ORDER_ROWS_SQL})\n{query}"
+    return with_cte("annotated", ANNOTATED_ORDER_ROWS_SQL, query)
 
 
 _RULE_COLUMNS = (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_SETTING = "orderlens.output.dir"
 
@@ -32,15 +32,25 @@ def output_location(spark: SparkSession, source_dir: str, *parts: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; it must be set by the cluster
-    (``spark.checkpoint.dir``) or by the caller before jobs that cut lineage run."""
+    """The session's reliable checkpoint folder: the one the cluster names in
+    ``spark.checkpoint.dir``; only where that is unset, a ``checkpoints`` folder under
+    the output root, which lives on the same shared storage as the published tables."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir to a shared location"
+    configured = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(
+        output_root(spark), "checkpoints"
     )
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and continue from the stored copy.
+
+    Used where several jobs read one derived table (so the raw input is scanned once)
+    and where later steps join a table with itself on computed values, which must not
+    be recomputed with different floating-point rounding. A lost executor re-reads the
+    stored copy instead of recomputing the lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
