@@ -42,15 +42,13 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
     return (
         keyed.groupBy(*KEY_COLUMNS)
         .agg(
-            F.min(F.struct("row_no", "export_id")).alias("_first"),
+            # Fixed-width aggregates keep this a hash aggregate (no sort of the keys).
+            F.min("row_no").alias("_first_row_no"),
+            F.min_by("export_id", "row_no").alias("_first_export_id"),
             F.count(F.lit(1)).alias("_copies"),
         )
         .filter(F.col("_copies") > 1)
-        .select(
-            *KEY_COLUMNS,
-            F.col("_first.row_no").alias("_first_row_no"),
-            F.col("_first.export_id").alias("_first_export_id"),
-        )
+        .drop("_copies")
     )
 
 
