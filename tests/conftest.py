@@ -37,6 +37,7 @@ def spark(scratch: str) -> SparkSession:
         .appName("orderlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("orderlens.output.dir", os.path.join(scratch, "out"))
