@@ -31,6 +31,11 @@ def strip(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
+def strip_name(name: str) -> str:
+    """A header name without white space at either end (same characters as ``strip``)."""
+    return name.strip(WHITESPACE)
+
+
 def is_missing_token(c: Column | str) -> Column:
     """True when the value is exactly one of the missing-value tokens (never null)."""
     return F.coalesce(_col(c).isin(*MISSING_TOKENS), F.lit(False))

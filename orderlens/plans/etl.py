@@ -23,7 +23,7 @@ from orderlens.contract import SUMMARY_TABLES
 from orderlens.operators import quality as Q
 from orderlens.operators import summaries as S
 from orderlens.plans import warehouse as W
-from orderlens.sources import tables
+from orderlens.sources import csv_files, tables
 
 
 @dataclass(frozen=True)
@@ -81,6 +81,13 @@ def run_job(spark: SparkSession, raw: DataFrame, location: str, inputs: list[str
     )
 
 
+def run_csv_job(spark: SparkSession, paths: str | list[str], location: str) -> RunSummary:
+    """The whole job over headered CSV files (see ``sources.csv_files``)."""
+    raw = csv_files.read_order_csv(spark, paths)
+    inputs = [paths] if isinstance(paths, str) else list(paths)
+    return run_job(spark, raw, location, inputs)
+
+
 def summary_frame(spark: SparkSession, summary: RunSummary) -> DataFrame:
     """The run summary as a one-row DataFrame."""
     schema = (
