@@ -30,11 +30,22 @@ def check_required_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> None:
         raise ValueError(f"missing required columns: {missing}")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores (a small
+    input stored as one Parquet row group is read by a single task) over all cores by
+    hashing ``key``. A large input already scans in many partitions and is returned
+    unchanged, so this never adds a shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order lines: row_no, export_id, line_no and the eight text fields."""
     df = read_table(spark, source_dir, "order_rows")
     check_required_columns(df)
-    return df.select("row_no", "export_id", "line_no", *REQUIRED_COLUMNS)
+    return spread(df.select("row_no", "export_id", "line_no", *REQUIRED_COLUMNS), "row_no")
 
 
 def order_exports(spark: SparkSession, source_dir: str) -> DataFrame:
