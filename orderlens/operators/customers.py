@@ -110,8 +110,10 @@ def monthly_cohort_retention(clean: DataFrame) -> DataFrame:
     active = months.join(cohorts, "customer_id").select(
         "cohort_month", (F.col("_m") - F.col("_cohort_m")).cast("int").alias("months_since"), "customer_id"
     )
+    # ``months`` has one row per customer and month, so each customer appears at most
+    # once per (cohort, months_since): a plain count is the distinct count.
     counts = active.groupBy("cohort_month", "months_since").agg(
-        F.count_distinct("customer_id").alias("active_customers")
+        F.count(F.lit(1)).alias("active_customers")
     )
     return (
         counts.join(sizes, "cohort_month")
