@@ -1,10 +1,14 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Minimum-label propagation: every vertex starts with its own id as label and repeatedly
-takes the least label among itself and its neighbours, until no label changes. Each
-round is one join and one grouped ``min`` (partial aggregation collapses a hub vertex
-map-side). Lineage is cut every round with a reliable checkpoint, so a lost executor
-recomputes one round, not all of them.
+Minimum-label propagation with shortcuts: every vertex starts with the least id among
+itself and its neighbours; each round it takes the least label offered by its
+neighbours and then jumps to the label of its label (pointer jumping), which halves
+the remaining distance to the component's least vertex, so a long chain converges in
+a logarithmic number of rounds rather than one round per hop. Each step is one join
+and one grouped ``min``; partial aggregation collapses a hub vertex map-side, and a
+hot label (one huge component) is a skewed join key that adaptive execution splits.
+Lineage is cut every round with a reliable checkpoint, so a lost executor recomputes
+one round, not all of them.
 """
 
 from __future__ import annotations
@@ -14,10 +18,18 @@ from pyspark.sql import functions as F
 
 from orderlens.session import checkpoint_dir
 
-# Safety stop: label propagation needs at most (graph diameter + 1) rounds.
+# Safety stop: the labels settle after about 2 * log2(diameter) + 2 rounds.
 MAX_ROUNDS = 10_000
 
 
+def _shortcut(labels: DataFrame) -> DataFrame:
+    """Every vertex takes the label of its label when that is smaller."""
+    parent = labels.select(F.col("vertex").alias("_p"), F.col("component").alias("_pc"))
+    return labels.join(parent, labels["component"] == parent["_p"], "left").select(
+        "vertex", F.least("component", "_pc").alias("component")
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex of ``edges`` (columns ``src``, ``dst``);
     the component is the least vertex id in it. Loops until the labels are stable."""
@@ -33,9 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             both["src"].alias("vertex"), labels["component"].alias("_offer")
         )
         offers = incoming.groupBy("vertex").agg(F.min("_offer").alias("_offer"))
-        updated = labels.join(offers, "vertex", "left").select(
+        propagated = labels.join(offers, "vertex", "left").select(
             "vertex", F.least("component", "_offer").alias("component")
-        ).checkpoint()
+        )
+        updated = _shortcut(propagated).checkpoint()
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "vertex").filter(
             F.col("component") != F.col("_old")
         ).limit(1).count()
