@@ -249,6 +249,29 @@ def unknown_customers(clean: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 
+def signup_after_first_order(clean: DataFrame, regions: DataFrame) -> DataFrame:
+    """Customers whose recorded sign-up day in the customer master lies after their
+    first clean order day: a master-data error, since nobody orders before signing
+    up. ``days_after`` is how many days the sign-up trails the first order."""
+    first = (
+        clean.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(F.to_date("date")).alias("first_order_date"))
+    )
+    signups = regions.filter(F.col("signup_date").isNotNull()).select("customer_id", "signup_date")
+    joined = join_dimension(first, signups, "customer_id", how="inner")
+    return (
+        joined.filter(F.col("signup_date") > F.col("first_order_date"))
+        .select(
+            "customer_id",
+            "signup_date",
+            "first_order_date",
+            F.datediff("signup_date", "first_order_date").alias("days_after"),
+        )
+        .orderBy("customer_id")
+    )
+
+
 # The customer reports stated as DuckDB SQL over the ``order_rows`` and
 # ``customer_regions`` views.
 _REGION = strip_sql("lower(region)")
@@ -330,3 +353,11 @@ UNKNOWN_CUSTOMERS_SQL = with_clean_orders(
     "WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customer_regions r "
     "WHERE r.customer_id = c.customer_id) GROUP BY 1 ORDER BY 1"
 )
+SIGNUP_AFTER_FIRST_ORDER_SQL = with_clean_orders(
+    ", f AS (SELECT customer_id, min(CAST(date AS DATE)) AS first_order_date FROM clean_orders "
+    "WHERE customer_id IS NOT NULL GROUP BY 1)\n"
+    "SELECT f.customer_id, r.signup_date, f.first_order_date, "
+    "CAST(r.signup_date - f.first_order_date AS INTEGER) AS days_after "
+    "FROM f JOIN customer_regions r ON r.customer_id = f.customer_id "
+    "WHERE r.signup_date IS NOT NULL AND r.signup_date > f.first_order_date ORDER BY 1"
+)

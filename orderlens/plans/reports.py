@@ -269,6 +269,10 @@ def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.revenue_concentration(S.customer_summary(clean_lines(spark, source_dir)))
 
 
+def signup_after_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.signup_after_first_order(clean_lines(spark, source_dir), _regions(spark, source_dir))
+
+
 def unknown_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.unknown_customers(clean_lines(spark, source_dir), _regions(spark, source_dir))
 
