@@ -196,8 +196,25 @@ def _clean_projection(kept: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def clean_orders(annotated: DataFrame) -> DataFrame:
-    """The kept lines, typed and normalized, with revenue and year_month."""
+# Drop steps that reject a line only because a value does not cast to its type.
+CAST_STEPS = ("cast_quantity", "cast_unit_price")
+
+
+def clean_orders(annotated: DataFrame, on_cast_error: str = "drop") -> DataFrame:
+    """The kept lines, typed and normalized, with revenue and year_month.
+
+    ``on_cast_error="drop"`` rejects a line whose quantity is not a whole number or
+    whose price is not a number (it is counted under its cast step); ``"fail"`` makes
+    the job fail on the first such line instead, naming its row number.
+    """
+    if on_cast_error not in ("drop", "fail"):
+        raise ValueError(f"on_cast_error must be 'drop' or 'fail', not {on_cast_error!r}")
+    if on_cast_error == "fail":
+        failed = F.col("drop_reason").isin(*CAST_STEPS)
+        message = F.concat(F.lit("value does not cast, row_no "), F.col("row_no").cast("string"))
+        annotated = annotated.withColumn(
+            "drop_reason", F.when(failed, F.raise_error(message)).otherwise(F.col("drop_reason"))
+        )
     return _clean_projection(annotated.filter(F.col("drop_reason").isNull()))
 
 

@@ -99,8 +99,5 @@ def summary_frame(spark: SparkSession, summary: RunSummary) -> DataFrame:
 
 def publish_summaries(spark: SparkSession, clean: DataFrame, location: str) -> DataFrame:
     """Write the five summaries under their names; one row per table with its rows."""
-    rows = []
-    for name, df in S.build_summaries(clean).items():
-        W.publish_table(df, location, name)
-        rows.append((name, W.read_published(spark, location, name).count()))
+    rows = [(name, W.publish_counted(df, location, name)) for name, df in S.build_summaries(clean).items()]
     return spark.createDataFrame(rows, "table_name string, row_count long")

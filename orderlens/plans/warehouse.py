@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.contract import PUBLISHED_CLEAN_COLUMNS, SUMMARY_TABLES
 
@@ -63,6 +64,14 @@ def publish_table(df: DataFrame, location: str, name: str) -> str:
     return path
 
 
+def publish_counted(df: DataFrame, location: str, name: str) -> int:
+    """Write ``df`` as table ``name`` like ``publish_table`` and return the number of
+    rows written, observed during the write itself (no second job)."""
+    observation = Observation(f"rows_{name}")
+    publish_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), location, name)
+    return int(observation.get["rows"])
+
+
 def publish_clean_orders(clean: DataFrame, location: str) -> str:
     """Store the clean table in its ten-column layout (without the row number)."""
     return publish_table(clean.select(*PUBLISHED_CLEAN_COLUMNS), location, "clean_orders")

@@ -79,3 +79,21 @@ def test_whole_job_over_csv(spark, scratch, small_dir):
     assert summary.rows_clean + summary.rows_dropped == len(raw)
     stored = spark.read.parquet(os.path.join(folder, "published", "clean_orders"))
     assert stored.count() == summary.rows_clean
+
+
+def test_cast_failures_drop_or_fail(spark):
+    # Made-up lines: a fractional quantity and a price with a currency sign.
+    lines = [
+        (1, 1, 2, "ORD-1", "CUST-1", "2024-01-01", "mug", "kitchen", "2", "3.50", "completed"),
+        (2, 1, 3, "ORD-2", "CUST-1", "2024-01-02", "cup", "kitchen", "2.5", "1.00", "completed"),
+        (3, 1, 4, "ORD-3", "CUST-2", "2024-01-03", "pan", "kitchen", "1", "$4", "pending"),
+    ]
+    schema = "row_no long, export_id long, line_no int, " + ", ".join(f"{c} string" for c in REQUIRED_COLUMNS)
+    annotated = Q.annotate(spark.createDataFrame(lines, schema))
+    kept = Q.clean_orders(annotated).collect()
+    assert [r["row_no"] for r in kept] == [1]
+    reasons = {r["row_no"]: r["drop_reason"] for r in annotated.collect()}
+    assert reasons == {1: None, 2: "cast_quantity", 3: "cast_unit_price"}
+    with pytest.raises(Exception) as err:
+        Q.clean_orders(annotated, on_cast_error="fail").collect()
+    assert "does not cast" in str(err.value)
