@@ -16,10 +16,10 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.contract import SUMMARY_TABLES
+from orderlens.contract import RULES, SUMMARY_TABLES
 from orderlens.operators import quality as Q
 from orderlens.operators import summaries as S
 from orderlens.plans import warehouse as W
@@ -37,32 +37,48 @@ class RunSummary:
     tables_created: int
 
 
-def run_counts(annotated: DataFrame) -> dict[str, int]:
-    """All counts of a run from one aggregate over the annotated lines."""
+def count_columns() -> list[Column]:
+    """Every count of a run as aggregate columns over the annotated lines."""
     flagged = None
     for r in Q.ROW_FLAGGING_RULES:
         flagged = F.col(r) if flagged is None else flagged | F.col(r)
-    row = annotated.agg(
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(flagged).alias("flagged"),
         F.count_if(F.col("drop_reason").isNull()).alias("clean"),
         *[F.count_if(F.col(r)).alias(r) for r in Q.RULE_NAMES],
-    ).first()
-    return row.asDict()
+    ]
+
+
+def run_counts(annotated: DataFrame) -> dict[str, int]:
+    """All counts of a run from one aggregate over the annotated lines."""
+    return annotated.agg(*count_columns()).first().asDict()
+
+
+def report_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """The validation report (rules that fired, in rule order) from the run's counts."""
+    rows = [(name, order, int(counts[name])) for name, order, _ in RULES if counts[name] > 0]
+    return spark.createDataFrame(rows, "rule string, rule_order int, violations long")
 
 
 def run_job(spark: SparkSession, raw: DataFrame, location: str, inputs: list[str] | None = None) -> RunSummary:
     """Run the whole job over ``raw`` (row_no, export_id and the eight text fields) and
     publish under ``location``. Fails before writing anything when a required field is
-    missing; a failed validation does not stop the run."""
+    missing; a failed validation does not stop the run.
+
+    The annotated lines are persisted; the write of ``clean_orders`` fills that cache
+    and observes every count of the run on the way, so the counts cost no pass of
+    their own and the validation report is built from them."""
     tables.check_required_columns(raw)
     W.check_no_overlap(location, inputs or [])
     annotated = Q.annotate(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = run_counts(annotated)
-        W.publish_clean_orders(Q.clean_orders(annotated), location)
+        observation = Observation("run_counts")
+        observed = annotated.observe(observation, *count_columns())
+        W.publish_clean_orders(Q.clean_orders(observed), location)
+        counts = observation.get
         W.publish_table(Q.rejected_rows(annotated), location, "rejected_rows")
-        W.publish_table(Q.validation_report(annotated), location, "validation_report")
+        W.publish_table(report_frame(spark, counts), location, "validation_report")
         W.publish_table(Q.bad_rows(annotated), location, "bad_rows")
     finally:
         annotated.unpersist()
