@@ -80,3 +80,23 @@ def test_header_variants(spark):
     assert rows[(2, 4)]["status"] is None and rows[(2, 4)]["order_id"] is None
     checked = {r["export_id"]: r["missing_columns"] for r in partner_csv.header_check(df).collect()}
     assert checked[3] == ["status"] and checked[1] == []
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_header_check_matches_plain_reading(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    path = os.path.join(source, "export_lines.parquet")
+    lines = pd.read_parquet(path)
+    expected = []
+    for export_id, group in lines[lines["line_no"] == 1].groupby("export_id"):
+        text = group["line"].iloc[0]
+        text = text[:-1] if text.endswith("\r") else text
+        text = text[1:] if text.startswith("﻿") else text
+        names = [h.strip() for h in _fields(text)]
+        missing = [c for c in REQUIRED_COLUMNS if c not in names]
+        expected.append((int(export_id), tuple(names), tuple(missing), not missing))
+    got = [
+        (r["export_id"], tuple(r["header_columns"]), tuple(r["missing_columns"]), r["passes"])
+        for r in partner_csv.header_check(spark.read.parquet(path)).collect()
+    ]
+    assert got == sorted(expected)

@@ -9,7 +9,7 @@ import pytest
 
 from orderlens.operators import quality_sql as QS
 from orderlens.operators import summaries as S
-from orderlens.plans import etl, warehouse
+from orderlens.plans import etl, reports, warehouse
 from orderlens.sources import tables
 from tests.helpers import assert_same_rows, duck
 
@@ -61,3 +61,16 @@ def test_missing_columns_stop_the_run_before_any_write(spark, scratch, small_dir
 def test_output_inside_input_is_refused(spark, small_dir):
     with pytest.raises(ValueError):
         etl.run_job(spark, tables.order_rows(spark, small_dir), os.path.join(small_dir, "out"), [small_dir])
+
+
+def test_caller_sql_over_published_tables(spark, small_dir):
+    got = reports.sql_over_published(spark, small_dir).toPandas()
+    expected = duck(small_dir).execute(
+        S.over_published_sql(
+            "SELECT r.category, r.total_revenue, d.lines, "
+            "r.total_revenue / (SELECT sum(total_revenue) FROM revenue_by_category) AS revenue_share "
+            "FROM revenue_by_category r JOIN (SELECT category, count(*) AS lines FROM clean_orders "
+            "GROUP BY category) d ON d.category = r.category"
+        )
+    ).df()
+    assert_same_rows(got, expected)
