@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import text as T
 from orderlens.functions.money import money_key
+from orderlens.session import materialize
 from orderlens.operators.quality_sql import blank_sql, missing_sql, strip_sql, with_clean_orders
 
 
@@ -136,10 +137,10 @@ def frequent_product_pairs(clean: DataFrame, min_orders: int = 20) -> DataFrame:
     distinct (order, product) rows, and each order pairs only its remaining products
     with each other through a self-join on the order id.
     """
-    baskets = (
-        clean.filter(F.col("order_id").isNotNull())
-        .select("order_id", "product")
-        .distinct()
+    # Distinct (order, product) rows, stored once: the order count, the product
+    # supports and the pairing all read them.
+    baskets = materialize(
+        clean.filter(F.col("order_id").isNotNull()).select("order_id", "product").distinct()
     )
     n_orders = baskets.select("order_id").distinct().count()
     frequent = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("_orders")).filter(
