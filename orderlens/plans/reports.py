@@ -358,6 +358,11 @@ def resent_file_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.resent_file_diff(tables.order_rows(spark, source_dir), tables.order_exports(spark, source_dir))
 
 
+def pending_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per re-sent delivery, pending lines settled as completed or refunded."""
+    return exports.pending_settlements(resent_file_diff(spark, source_dir))
+
+
 def export_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return partner_csv.header_check(tables.export_lines(spark, source_dir))
 
