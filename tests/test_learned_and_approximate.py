@@ -122,3 +122,62 @@ def test_heavy_hitters_are_all_found(spark, small_dir):
     assert heavy <= set(got)
     for p, n in got.items():
         assert n >= 0.02 * total * 0.95
+
+
+def _points(spark):
+    # Small made-up points: three loose clusters, a repeated point and a column without
+    # spread, so the scaler's zero-deviation case is exercised.
+    rows = [
+        (1, 0.0, 0.1, 5.0, 0.0),
+        (2, 0.2, 0.0, 5.0, 0.0),
+        (3, 0.1, 0.3, 5.0, 1.0),
+        (4, 4.0, 4.2, 5.0, 1.0),
+        (5, 4.1, 3.9, 5.0, 1.0),
+        (6, 4.1, 3.9, 5.0, 1.0),
+        (7, -3.0, 6.0, 5.0, 0.0),
+        (8, -3.2, 6.1, 5.0, 1.0),
+        (9, 10.0, -2.0, 5.0, 0.0),
+    ]
+    return spark.createDataFrame(rows, "id int, a double, b double, c double, y double")
+
+
+def test_nearest_centre_matches_brute_force(spark):
+    import numpy as np
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    df = _points(spark)
+    cols = ["a", "b", "c"]
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=cols, outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="_f", withMean=True, withStd=True),
+            KMeans(featuresCol="_f", k=3, seed=3),
+        ]
+    ).fit(df)
+    scaler, kmeans = model.stages[1], model.stages[2]
+    got = {r["id"]: r["s"] for r in df.select("id", models.nearest_centre(scaler, kmeans, cols).alias("s")).collect()}
+    mu, sd = scaler.mean.toArray(), scaler.std.toArray()
+    centres = np.array(kmeans.clusterCenters())
+    for r in df.collect():
+        x = np.array([r[c] for c in cols])
+        z = np.where(sd != 0, (x - mu) / np.where(sd != 0, sd, 1.0), 0.0)
+        assert got[r["id"]] == int(np.argmin(((centres - z) ** 2).sum(axis=1)))
+
+
+def test_logistic_probability_matches_brute_force(spark):
+    import math
+
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    df = _points(spark)
+    cols = ["a", "b"]
+    fitted = LogisticRegression(featuresCol="_f", labelCol="y", regParam=0.1).fit(
+        VectorAssembler(inputCols=cols, outputCol="_f").transform(df)
+    )
+    w, b = fitted.coefficients.toArray(), fitted.intercept
+    for r in df.select("a", "b", models.logistic_probability(fitted, cols).alias("p")).collect():
+        expected = 1.0 / (1.0 + math.exp(-(b + w[0] * r["a"] + w[1] * r["b"])))
+        assert abs(r["p"] - expected) <= 1e-12
