@@ -101,22 +101,32 @@ def _customer_months(clean: DataFrame) -> DataFrame:
 
 
 def monthly_cohort_retention(clean: DataFrame) -> DataFrame:
-    """Customers of each first-purchase month active again k months later."""
-    months = _customer_months(clean)
-    cohorts = months.groupBy("customer_id").agg(
-        F.min("_m").alias("_cohort_m"), F.min("year_month").alias("cohort_month")
+    """Customers of each first-purchase month active again k months later.
+
+    Each customer is reduced to the set of months in which it has a clean line. The
+    set is combined map-side and holds at most one entry per calendar month however
+    many lines the customer has, so the report is one shuffle on the customer and a
+    small aggregation by (cohort, months since). Every customer is active in its own
+    cohort month, so a cohort's size is its count at zero months since.
+    """
+    months = (
+        clean.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.collect_set("year_month").alias("_months"))
     )
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = months.join(cohorts, "customer_id").select(
-        "cohort_month", (F.col("_m") - F.col("_cohort_m")).cast("int").alias("months_since"), "customer_id"
+    active = months.select(
+        F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("year_month")
     )
-    # ``months`` has one row per customer and month, so each customer appears at most
-    # once per (cohort, months_since): a plain count is the distinct count.
-    counts = active.groupBy("cohort_month", "months_since").agg(
-        F.count(F.lit(1)).alias("active_customers")
+    counts = active.groupBy(
+        "cohort_month",
+        (_month_number("year_month") - _month_number("cohort_month")).cast("int").alias("months_since"),
+    ).agg(F.count(F.lit(1)).alias("active_customers"))
+    # One row per (cohort, months since): a window over a cohort's rows is small.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
     )
     return (
-        counts.join(sizes, "cohort_month")
+        counts.withColumn("cohort_size", size)
         .select(
             "cohort_month",
             "months_since",
@@ -128,6 +138,10 @@ def monthly_cohort_retention(clean: DataFrame) -> DataFrame:
     )
 
 
+def _month_number(year_month: str):
+    return F.substring(year_month, 1, 4).cast("int") * 12 + F.substring(year_month, 6, 2).cast("int")
+
+
 def customer_rfm_segments(clean: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     """Recency, frequency and monetary values per customer with quintile scores 1-5.
 
