@@ -9,6 +9,7 @@ cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
     stored copy instead of recomputing the lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the reliable checkpoint folder
+    and read it back.
+
+    Like :func:`materialize`, but columnar: later jobs read only the columns they need,
+    and Spark knows the stored size when it plans joins. The folder stays until the
+    checkpoint folder is cleared, because the returned frame reads it."""
+    spark = df.sparkSession
+    folder = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
