@@ -88,6 +88,8 @@ def copy_groups(docs: DataFrame, cells: int = FILTER_CELLS) -> DataFrame:
     hashed = store(_hashed(docs, F.col("doc_id")))
     single, maybe = split_by_filter(hashed, repeated_cells(hashed, cells), cells)
     groups = maybe.groupBy("digest").agg(_first("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that the join can split the rows of a group that many documents share.
+    groups = store(groups)
     grouped = maybe.join(groups, "digest")
     alone = single.select("*", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     return grouped.unionByName(alone).select(

@@ -125,7 +125,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     same = firsts.select("hash", "check", F.col("first").alias("earlier"))
     close = near.select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check"), "earlier")
     earlier = same.unionByName(close).groupBy("hash", "check").agg(F.min("earlier").alias("earlier"))
-    found = places.join(earlier, ["hash", "check"]).filter("earlier < at")
+    # Stored, so that the join can split the places of a line that many documents share.
+    found = places.join(store(earlier), ["hash", "check"]).filter("earlier < at")
     return found.select(
         "at.doc_id", "at.line_no", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line_no").alias("first_line_no")
     )

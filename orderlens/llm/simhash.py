@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
         "component", F.coalesce("component", "fingerprint")
     )
     least = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = labelled.join(least, "component").select("fingerprint", "component_id")
+    # Stored, so that the join can split the rows of a fingerprint that many documents share.
+    named = store(labelled.join(least, "component").select("fingerprint", "component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import documents
-from orderlens.session import checkpoint_dir
+from orderlens.session import checkpoint_dir, store
 
 TOKENIZER = "byte_bpe_50k.json"
 MOST_TOKENS = 1024
@@ -138,7 +138,8 @@ def count_tokens(docs: DataFrame, model_path: str, cache: str) -> DataFrame:
     misses = distinct.join(_cached(spark, cache, version), "content", "left_anti")
     misses.select("content", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
     rows = hashed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content")
-    return rows.join(_cached(spark, cache, version), "content").select("doc_id", "n_bytes", "n_tokens")
+    # Stored, so that the join can split the rows of a text that many documents share.
+    return rows.join(store(_cached(spark, cache, version)), "content").select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
