@@ -35,7 +35,11 @@ from orderlens.session import store
 #: Words that get a class of their own, and endings (of two bytes) that do.
 WORD_CLASSES, ENDING_CLASSES = 127, 127
 SIZE, CONTEXT = 16, 4
-NOISE, BATCH, RATE, PASSES = 64, 4096, 0.1, 2
+NOISE, BATCH, RATE, PASSES = 64, 4096, 0.1, 1
+#: Tokens scored at a time, so that their scores for all classes fit a processor's cache.
+SCORED = 512
+#: Characters of text that a task splits into tokens at a time, at least one text.
+HELD_BYTES = 1 << 20
 KNOWN_WORDS = 1 << 18
 #: Longer words stay out of what is sent to tasks.
 KNOWN_BYTES = 64
@@ -161,12 +165,15 @@ class Network:
     def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Natural logarithms of the normalised probabilities of ``classes``."""
         found = np.empty(len(classes), np.float64)
-        for at in range(0, len(classes), BATCH):
-            own = slice(at, at + BATCH)
-            scores = self.predicted(before[own]) @ self.target.T + self.bias
-            scores -= scores.max(axis=1, keepdims=True)
+        weights = np.ascontiguousarray(self.target.T)
+        for at in range(0, len(classes), SCORED):
+            own = slice(at, at + SCORED)
+            scores = self.predicted(before[own]) @ weights
+            scores += self.bias
+            if scores.max() > 50:
+                scores -= scores.max(axis=1, keepdims=True)
             true = scores[np.arange(len(scores)), classes[own]]
-            found[own] = true - np.log(np.exp(scores).sum(axis=1))
+            found[own] = true - np.log(np.exp(scores, out=scores).sum(axis=1))
         return found
 
 
@@ -182,7 +189,7 @@ class Trainer:
     def __init__(self, network: Network, class_counts: np.ndarray, seed: int) -> None:
         self.net, self.random = network, np.random.default_rng(seed)
         self.noise = (class_counts + 1) / (class_counts.sum() + len(class_counts))
-        self.log_noise = np.log(NOISE * self.noise)
+        self.log_noise = np.log(NOISE * self.noise).astype(np.float32)
         self.cumulative = np.cumsum(self.noise)
         self.squares = np.full(len(network.values), 1e-6)
 
@@ -215,6 +222,18 @@ def _contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.where(at >= starts[:, None], classes[np.maximum(at, 0)], END_CLASS)
 
 
+def _groups(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
+    """The texts in order, about ``HELD_BYTES`` of them at a time."""
+    first = held = 0
+    for i, text in enumerate(texts):
+        held += len(text or b"")
+        if held >= HELD_BYTES:
+            yield texts[first : i + 1]
+            first, held = i + 1, 0
+    if first < len(texts):
+        yield texts[first:]
+
+
 def _flat(texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """All tokens of the texts, the position of each text's first, and its number of tokens."""
     words = [tokens(text) for text in texts]
@@ -236,13 +255,14 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Network:
             own = Trainer(Network(len(counts), start.value.copy()), counts, number)
             learned = 0
             for batch in batches:
-                words, first, sizes = _flat(batch["text"].to_pylist())
-                _, classes = shared.value.classes_of(words)
-                before = _contexts(classes, np.repeat(first, sizes))
-                order = own.random.permutation(len(classes))
-                for at in range(0, len(order), BATCH):
-                    own.learn(before[order[at : at + BATCH]], classes[order[at : at + BATCH]])
-                learned += len(classes)
+                for texts in _groups(batch["text"].to_pylist()):
+                    words, first, sizes = _flat(texts)
+                    _, classes = shared.value.classes_of(words)
+                    before = _contexts(classes, np.repeat(first, sizes))
+                    order = own.random.permutation(len(classes))
+                    for at in range(0, len(order), BATCH):
+                        own.learn(before[order[at : at + BATCH]], classes[order[at : at + BATCH]])
+                    learned += len(classes)
             if learned:
                 values = own.net.values.astype(np.float64) * learned
                 yield pa.RecordBatch.from_arrays(
@@ -268,23 +288,23 @@ def score(docs: DataFrame, vocab: Vocabulary, rare: DataFrame, network: Network)
         shares = np.log10(np.append(vocab.counts, 0) + 1.0)
         with np.errstate(divide="ignore"):
             weights = np.where(vocab.class_weights > 0, np.log10(vocab.class_weights), 0)
-        for texts in batches:
+        for batch in batches:
             found = []
-            for text in texts.to_pylist():
-                words = tokens(text)
+            for texts in _groups(batch.to_pylist()):
+                words, first, sizes = _flat(texts)
                 places, classes = vocab.classes_of(words)
                 logs = np.where(places < 0, 0, shares[places])
                 inside = np.where(vocab.class_weights[classes] > 0, logs - weights[classes], 0)
-                before = _contexts(classes, np.zeros(len(classes), np.int64))
-                total = net.log_probabilities(before, classes).sum() / np.log(10) + inside.sum()
-                unknown = np.flatnonzero(places < 0).tolist()
-                found.append({
-                    "n_tokens": len(words), "n_known": len(words) - len(unknown), "logs": logs.sum(), "score": total,
-                    "rare": [words[i] for i in unknown],
-                })
-            yield pa.array(found, pa.struct([
-                ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.binary())),
-            ]))
+                scores = net.log_probabilities(_contexts(classes, np.repeat(first, sizes)), classes) / np.log(10) + inside
+                unknown = np.flatnonzero(places < 0)
+                n_unknown = np.diff(np.searchsorted(unknown, np.append(first, len(words))))
+                rare = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(n_unknown)), pa.int32()), pa.array([words[i] for i in unknown.tolist()], pa.binary())
+                )
+                sums = [np.add.reduceat(values, first) for values in (logs, scores)]
+                columns = [pa.array(sizes), pa.array(sizes - n_unknown), *map(pa.array, sums), rare]
+                found.append(pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "logs", "score", "rare"]))
+            yield pa.concat_arrays(found)
 
     scored = store(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), read(F.col("text").cast("binary")).alias("found")))
     uses = scored.select("row", F.explode("found.rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("uses"))
