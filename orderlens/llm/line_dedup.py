@@ -58,26 +58,26 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("doc_id", "line_no").alias("at"), "line")
 
 
-def _half_cells(cells: int) -> Column:
-    """Filter cells of the halves that a line has in common with a neighbour: of two lines
-    within one edit, the longer one's length says how long a half is."""
+def _half_keys() -> Column:
+    """Hashes of the halves that a line has in common with a neighbour: of two lines within
+    one edit, the longer one's length says how long a half is."""
     length = F.char_length("line")
     keys = []
     for longer in (length, length + 1):
         half = F.floor(longer / 2).cast("int")
         for end, part in ((0, F.substring("line", F.lit(1), half)), (1, F.substring("line", length - half + 1, half))):
-            keys.append(F.pmod(F.xxhash64(part, longer, F.lit(end)), F.lit(cells)))
+            keys.append(F.xxhash64(part, longer, F.lit(end)))
     return F.array(*keys)
 
 
 def _with_shared_half(lines: DataFrame, cells: int) -> DataFrame:
     """The lines that agree with a different one on a half."""
-    own = lines.select(F.xxhash64("line").alias("hash"), F.explode(_half_cells(cells)).alias("cell"))
-    shared = own.groupBy("cell").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).filter("a <> b")
-    bits = shared.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
+    own = lines.select(F.xxhash64("line").alias("hash"), F.explode(_half_keys()).alias("key"))
+    shared = own.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).filter("a <> b")
+    bits = shared.select(F.pmod("key", F.lit(cells)).alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")
     )
-    probed = lines.withColumn("cells", _half_cells(cells))
+    probed = lines.withColumn("cells", F.transform(_half_keys(), lambda key: F.pmod(key, F.lit(cells))))
     bits = store(bits)
     for i in range(4):
         one = bits.select(F.col("bucket").alias(f"bucket{i}"), F.col("bits").alias(f"bits{i}"))
