@@ -16,7 +16,7 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A whole number: optional sign and digits only.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 # An order date: yyyy-MM-dd, optionally followed by a space or T and HH:mm:ss.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 _POS_INF = float("inf")
 
@@ -74,28 +74,10 @@ def parse_order_date(c: Column | str) -> Column:
     """A timestamp without time zone for a real calendar day ``yyyy-MM-dd``, optionally
     followed by a space or ``T`` and ``HH:mm:ss``; null for anything else.
 
-    Impossible days such as 2024-02-30 give null because the parts are rebuilt with
-    ``try_make_timestamp_ntz``, which validates them.
+    The cast gives null for impossible days such as 2024-02-30.
     """
     s = missing_to_null(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, DATE_PATTERN, i)
-
-    matches = s.rlike(DATE_PATTERN)
-    hour = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int"))
-    minute = F.when(part(5) == "", F.lit(0)).otherwise(part(5).try_cast("int"))
-    second = F.when(part(6) == "", F.lit(0)).otherwise(part(6).try_cast("int"))
-    ts = F.try_make_timestamp_ntz(
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(3).try_cast("int"),
-        hour,
-        minute,
-        second.cast("decimal(16,6)"),
-    )
-    # make_timestamp accepts second 60 as a roll-over; a real clock time stops at 59.
-    return F.when(matches & (second < 60), ts)
+    return F.when(s.rlike(DATE_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def normalize_text(c: Column | str) -> Column:

@@ -4,7 +4,7 @@ category mix, revenue concentration and unknown customers.
 Order lines are first reduced to one row per (customer, order) or per customer, so the
 customer holding a tenth of all lines becomes a handful of rows before any join. The
 customer master is a fixed extract (it does not grow with order data); it is joined
-through ``join_dimension``, which broadcasts it only after checking its size.
+with a plain join, which Spark turns into a broadcast where its size allows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import text as T
 from orderlens.functions.money import money_key
-from orderlens.operators.joins import join_dimension
 from orderlens.operators.quality_sql import strip_sql, with_clean_orders
 from orderlens.operators.scan import prefix_aggregate, rank_by
 from orderlens.session import materialize
@@ -31,7 +30,7 @@ def customer_region_table(regions: DataFrame) -> DataFrame:
 
 
 def _with_region(facts: DataFrame, regions: DataFrame) -> DataFrame:
-    joined = join_dimension(facts, customer_region_table(regions).select("customer_id", "region"), "customer_id")
+    joined = facts.join(customer_region_table(regions).select("customer_id", "region"), "customer_id", "left")
     return joined.withColumn("region", F.coalesce("region", F.lit("unknown")))
 
 
@@ -50,7 +49,7 @@ def regional_revenue(clean: DataFrame, regions: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("order_count"),
             F.sum("_lines").cast("long").alias("lines"),
         )
-        .orderBy(F.desc("total_revenue"), "region")
+        .orderBy(money_key("total_revenue").desc(), "region")
     )
 
 
@@ -62,7 +61,7 @@ def top_customers_per_region(clean: DataFrame, regions: DataFrame, n: int = 5) -
         .agg(F.sum("revenue").alias("total_spend"))
     )
     joined = _with_region(spend, regions)
-    w = Window.partitionBy("region").orderBy(F.desc("total_spend"), "customer_id")
+    w = Window.partitionBy("region").orderBy(money_key("total_spend").desc(), "customer_id")
     return (
         joined.withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= n)
@@ -259,7 +258,7 @@ def unknown_customers(clean: DataFrame, regions: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("total_revenue"))
     )
     known = regions.select("customer_id")
-    return join_dimension(per_customer, known, "customer_id", how="left_anti").orderBy("customer_id")
+    return per_customer.join(known, "customer_id", "left_anti").orderBy("customer_id")
 
 
 
@@ -273,7 +272,7 @@ def signup_after_first_order(clean: DataFrame, regions: DataFrame) -> DataFrame:
         .agg(F.min(F.to_date("date")).alias("first_order_date"))
     )
     signups = regions.filter(F.col("signup_date").isNotNull()).select("customer_id", "signup_date")
-    joined = join_dimension(first, signups, "customer_id", how="inner")
+    joined = first.join(signups, "customer_id")
     return (
         joined.filter(F.col("signup_date") > F.col("first_order_date"))
         .select(

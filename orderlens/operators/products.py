@@ -19,7 +19,7 @@ from orderlens.operators.quality_sql import blank_sql, missing_sql, strip_sql, w
 def top_products_per_category(clean: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` highest-revenue products of each category, ties by product."""
     cells = clean.groupBy("category", "product").agg(F.sum("revenue").alias("total_revenue"))
-    w = Window.partitionBy("category").orderBy(F.desc("total_revenue"), "product")
+    w = Window.partitionBy("category").orderBy(money_key("total_revenue").desc(), "product")
     return (
         cells.withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= n)

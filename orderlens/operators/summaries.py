@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.money import money_key
 from orderlens.operators.quality_sql import with_clean_orders
 
 
@@ -26,7 +27,7 @@ def revenue_by_category(clean: DataFrame) -> DataFrame:
         clean.filter(F.col("category").isNotNull())
         .groupBy("category")
         .agg(F.sum("revenue").alias("total_revenue"))
-        .orderBy(F.desc("total_revenue"), "category")
+        .orderBy(money_key("total_revenue").desc(), "category")
     )
 
 
@@ -52,7 +53,7 @@ def top_products(clean: DataFrame, n: int = 5) -> DataFrame:
         clean.filter(F.col("product").isNotNull())
         .groupBy("product")
         .agg(F.sum("revenue").alias("total_revenue"))
-        .orderBy(F.desc("total_revenue"), "product")
+        .orderBy(money_key("total_revenue").desc(), "product")
         .limit(n)
     )
 
@@ -67,7 +68,7 @@ def status_breakdown(clean: DataFrame) -> DataFrame:
             F.count("order_id").alias("order_count"),
             F.sum("revenue").alias("total_revenue"),
         )
-        .orderBy(F.desc("total_revenue"), "status")
+        .orderBy(money_key("total_revenue").desc(), "status")
     )
 
 
@@ -82,7 +83,7 @@ def customer_summary(clean: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("order_count"),
             F.avg("revenue").alias("avg_order_value"),
         )
-        .orderBy(F.desc("total_spend"), "customer_id")
+        .orderBy(money_key("total_spend").desc(), "customer_id")
     )
 
 

@@ -61,10 +61,13 @@ def report_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(rows, "rule string, rule_order int, violations long")
 
 
-def run_job(spark: SparkSession, raw: DataFrame, location: str, inputs: list[str] | None = None) -> RunSummary:
+def run_job(
+    spark: SparkSession, raw: DataFrame, location: str, inputs: list[str] | None = None, on_cast_error: str = "drop"
+) -> RunSummary:
     """Run the whole job over ``raw`` (row_no, export_id and the eight text fields) and
     publish under ``location``. Fails before writing anything when a required field is
-    missing; a failed validation does not stop the run.
+    missing; a failed validation does not stop the run, and neither does a value that does
+    not cast, unless ``on_cast_error`` is ``fail``.
 
     The annotated lines are persisted; the write of ``clean_orders`` fills that cache
     and observes every count of the run on the way, so the counts cost no pass of
@@ -75,7 +78,7 @@ def run_job(spark: SparkSession, raw: DataFrame, location: str, inputs: list[str
     try:
         observation = Observation("run_counts")
         observed = annotated.observe(observation, *count_columns())
-        W.publish_clean_orders(Q.clean_orders(observed), location)
+        W.publish_clean_orders(Q.clean_orders(observed, on_cast_error), location)
         counts = observation.get
         W.publish_table(Q.rejected_rows(annotated), location, "rejected_rows")
         W.publish_table(report_frame(spark, counts), location, "validation_report")
@@ -97,11 +100,11 @@ def run_job(spark: SparkSession, raw: DataFrame, location: str, inputs: list[str
     )
 
 
-def run_csv_job(spark: SparkSession, paths: str | list[str], location: str) -> RunSummary:
+def run_csv_job(spark: SparkSession, paths: str | list[str], location: str, on_cast_error: str = "drop") -> RunSummary:
     """The whole job over headered CSV files (see ``sources.csv_files``)."""
     raw = csv_files.read_order_csv(spark, paths)
     inputs = [paths] if isinstance(paths, str) else list(paths)
-    return run_job(spark, raw, location, inputs)
+    return run_job(spark, raw, location, inputs, on_cast_error)
 
 
 def summary_frame(spark: SparkSession, summary: RunSummary) -> DataFrame:

@@ -4,9 +4,9 @@ or tables are published).
 
 The folder must contain ``order_rows.parquet`` and, where a report needs them,
 ``order_exports.parquet``, ``export_lines.parquet`` and ``customer_regions.parquet``.
-Reports that publish tables write under the session's output root
-(``orderlens.output.dir``, else the warehouse folder), in a subfolder named after the
-source folder.
+Reports that publish tables write to a new folder per call under the session's output
+root (``orderlens.output.dir``, else the warehouse folder), so a result stays readable
+whatever runs later. Those with a ``location`` argument replace the tables there instead.
 """
 
 from __future__ import annotations
@@ -36,8 +36,11 @@ def clean_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.clean_orders(annotated_lines(spark, source_dir))
 
 
-def published_location(spark: SparkSession, source_dir: str) -> str:
-    return session.output_location(spark, source_dir, "warehouse")
+def published_location(spark: SparkSession, source_dir: str, location: str | None = None) -> str:
+    """Where a call publishes: the given location, or a new one of its own."""
+    chosen = location or session.new_location(spark, source_dir, "warehouse")
+    W.check_no_overlap(chosen, [source_dir])
+    return chosen
 
 
 # ---- validation and cleaning ---------------------------------------------------------
@@ -64,11 +67,10 @@ def drop_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.drop_accounting(annotated_lines(spark, source_dir))
 
 
-def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The quarantine, also written beside the published clean table."""
+def rejected_rows(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """The quarantine, written as a table and read back."""
     rejected = Q.rejected_rows(annotated_lines(spark, source_dir))
-    location = published_location(spark, source_dir)
-    W.check_no_overlap(location, [source_dir])
+    location = published_location(spark, source_dir, location)
     W.publish_table(rejected, location, "rejected_rows")
     return W.read_published(spark, location, "rejected_rows")
 
@@ -104,14 +106,15 @@ def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.customer_summary(clean_lines(spark, source_dir))
 
 
-def sales_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_etl_run(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Run the whole job over ``order_rows`` and return its one-row summary."""
     raw = tables.order_rows(spark, source_dir)
-    summary = etl.run_job(spark, raw, published_location(spark, source_dir), [source_dir])
+    summary = etl.run_job(spark, raw, published_location(spark, source_dir, location), [source_dir])
     return etl.summary_frame(spark, summary)
 
 
 def _published(spark: SparkSession, source_dir: str) -> str:
+    """Publish all tables to a new location."""
     location = published_location(spark, source_dir)
     etl.run_job(spark, tables.order_rows(spark, source_dir), location, [source_dir])
     return location
@@ -174,21 +177,17 @@ def sql_over_published(spark: SparkSession, source_dir: str, sql: str = CATEGORY
     return W.sql_over_published(spark, _published(spark, source_dir), sql)
 
 
-def publish_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def publish_clean_orders(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Write the clean table (ten columns) and return what was written, read back."""
-    location = published_location(spark, source_dir)
-    W.check_no_overlap(location, [source_dir])
+    location = published_location(spark, source_dir, location)
     W.publish_clean_orders(clean_lines(spark, source_dir), location)
     return W.read_published(spark, location, "clean_orders")
 
 
-def publish_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the five summaries; one row per table with the rows written."""
-    location = published_location(spark, source_dir)
-    W.check_no_overlap(location, [source_dir])
-    W.publish_clean_orders(clean_lines(spark, source_dir), location)
-    stored = W.read_published(spark, location, "clean_orders")
-    return etl.publish_summaries(spark, stored, location)
+def publish_summaries(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Write the five summaries and no other table; one row per table with the rows written."""
+    location = published_location(spark, source_dir, location)
+    return etl.publish_summaries(spark, session.store(clean_lines(spark, source_dir)), location)
 
 
 # ---- time ----------------------------------------------------------------------------
@@ -370,7 +369,7 @@ def export_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def csv_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the partner CSV files into raw order rows and write them, with the list of
     rejected files, as raw tables; returns the parsed rows read back."""
-    location = session.output_location(spark, source_dir, "partner")
+    location = session.new_location(spark, source_dir, "partner")
     W.check_no_overlap(location, [source_dir])
     parsed = partner_csv.ingest(tables.export_lines(spark, source_dir))
     W.publish_table(parsed.rows, location, "partner_order_rows")
@@ -417,8 +416,8 @@ def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- incremental loading -------------------------------------------------------------
 
 
-def incremental_export_load(spark: SparkSession, source_dir: str, files_per_run: int = 32) -> DataFrame:
-    """Load the export files in arrival order, ``files_per_run`` at a time, into the
+def incremental_export_load(spark: SparkSession, source_dir: str, files_per_run: int | None = None) -> DataFrame:
+    """Load the export files in arrival order, all or ``files_per_run`` at a time, into the
     durable clean table (re-sent files replace earlier deliveries); returns the table
     of the latest committed run. Calling it again loads only what is new."""
     location = session.output_location(spark, source_dir, "incremental")

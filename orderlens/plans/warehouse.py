@@ -8,7 +8,9 @@ there is no atomicity across tables.
 from __future__ import annotations
 
 import os
+import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,9 @@ TOP_CATEGORIES_SQL = (
 
 PUBLISHED_TABLES = ("clean_orders", *SUMMARY_TABLES)
 
+# Views belong to the whole session, so one query at a time names its tables.
+_naming = threading.Lock()
+
 
 def _norm(path: str) -> str:
     return os.path.normpath(os.path.abspath(path)) if "://" not in path else path.rstrip("/")
@@ -82,16 +87,18 @@ def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def register_published(spark: SparkSession, location: str, names=PUBLISHED_TABLES) -> list[str]:
-    """Register each published table present under ``location`` as a temporary view."""
+    """Register each published table present under ``location`` as a temporary view. A view
+    of an absent table's name is dropped, since it would show another location's rows."""
     registered = []
     for name in names:
         path = table_location(location, name)
         try:
             df = spark.read.parquet(path)
-        except Exception as err:  # a table that was never published is skipped
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                continue
-            raise
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            spark.catalog.dropTempView(name)
+            continue
         df.createOrReplaceTempView(name)
         registered.append(name)
     return registered
@@ -99,8 +106,10 @@ def register_published(spark: SparkSession, location: str, names=PUBLISHED_TABLE
 
 def sql_over_published(spark: SparkSession, location: str, sql: str) -> DataFrame:
     """Run the caller's SQL text over the published tables (Spark SQL dialect)."""
-    register_published(spark, location)
-    return spark.sql(sql)
+    with _naming:
+        register_published(spark, location)
+        # The names are resolved here, so later publications don't change the result.
+        return spark.sql(sql)
 
 
 def publish_to_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str]) -> None:

@@ -8,6 +8,7 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -22,16 +23,26 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    default = os.path.join(os.getcwd(), "spark-warehouse")
+    if warehouse.removeprefix("file:") == default and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {OUTPUT_DIR_SETTING} or spark.sql.warehouse.dir to a folder that all machines share")
     return os.path.join(warehouse, "orderlens")
 
 
 def output_location(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """A folder for one job's output, distinct per source folder so that runs over
-    different inputs never overwrite each other."""
-    tag = os.path.basename(os.path.normpath(source_dir)) or "source"
+    different inputs never overwrite each other. Its name ends in a digest of the whole
+    path, because folders in different places may share their last name."""
+    path = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    tag = f"{os.path.basename(path) or 'source'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     return os.path.join(output_root(spark), tag, *parts)
 
 
+def new_location(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A folder that no other call gets, for results that are read after later calls."""
+    return output_location(spark, source_dir, name, uuid.uuid4().hex)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder: the one the cluster names in
     ``spark.checkpoint.dir``; only where that is unset, a ``checkpoints`` folder under

@@ -8,37 +8,48 @@ Lines are numbered in read order: ``row_no`` increases along each file (Spark ke
 splits of one file in offset order) and ``export_id`` identifies the file by a 64-bit
 hash of its path. Among several files, the first copy of a repeated line is the one
 with the lower ``row_no``, which follows the order in which Spark packs the files into
-tasks. Files are split and read in parallel like any other Spark CSV source.
+tasks. A quoted field may hold line breaks, so a file is read by one task; files are read
+in parallel. A line with more fields than the header stops the read with an error.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.contract import REQUIRED_COLUMNS
 from orderlens.functions import text as T
 from orderlens.sources.tables import check_required_columns
 
+_TOO_MANY = "_field_after_the_last"
+
 
 def read_csv_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The files' columns as text, with stripped header names."""
-    df = (
+    """The files' columns as text, with stripped header names. Columns of the same name are
+    told apart by position, as Spark's reader does."""
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
+        .option("columnPruning", False)
         .option("mode", "PERMISSIVE")
-        .csv(paths)
     )
-    return df.toDF(*[T.strip_name(c) for c in df.columns])
+    names = reader.csv(paths).columns
+    # One column more than the header has shows lines that are too long.
+    fields = [*(StructField(name, StringType()) for name in names), StructField(_TOO_MANY, StringType())]
+    df = reader.schema(StructType(fields)).csv(paths)
+    message = F.concat(F.lit("a line has more fields than the header in "), F.input_file_name(), F.lit(": "), F.concat_ws(",", *names))
+    fits = F.when(F.col(_TOO_MANY).isNull(), True).otherwise(F.raise_error(message).cast("boolean"))
+    return df.filter(fits).drop(_TOO_MANY).toDF(*[T.strip_name(c) for c in names])
 
 
 def read_order_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw order lines from CSV files: ``row_no``, ``export_id``, ``line_no`` (null:
-    not known for split files) and the eight text fields, missing tokens as null.
+    not counted by Spark's reader), the eight text fields and any further columns of the
+    files, missing tokens as null.
     Fails naming every missing required column before any data is read."""
     df = read_csv_text(spark, paths)
     check_required_columns(df)
@@ -46,7 +57,8 @@ def read_order_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("row_no"),
         F.xxhash64(F.input_file_name()).alias("export_id"),
         F.lit(None).cast("int").alias("line_no"),
-        *[T.missing_to_null(c).alias(c) for c in REQUIRED_COLUMNS],
+        *[T.missing_to_null(f"`{c}`").alias(c) for c in REQUIRED_COLUMNS],
+        *[T.missing_to_null(f"`{c}`").alias(c) for c in df.columns if c not in REQUIRED_COLUMNS],
     )
 
 

@@ -1,9 +1,9 @@
 """The partner feed: CSV files delivered as text lines, parsed with Spark expressions.
 
 Each file's first line is its header; names are stripped and bind fields by name, so
-files may order or add columns freely. A line is split on commas outside double quotes
-(a comma is a separator when an even number of quotes follows it); a quoted field loses
-its quotes and doubled quotes become one. Every step is a column expression over the
+files may order or add columns freely. A field that starts with a double quote runs to
+its closing quote and loses both, and doubled quotes in it become one; quotes anywhere
+else are ordinary text. Every step is a column expression over the
 lines, joined to a one-row-per-file header table, so files of any number and size are
 parsed in parallel.
 """
@@ -18,26 +18,26 @@ from pyspark.sql import functions as F
 from orderlens.contract import REQUIRED_COLUMNS
 from orderlens.functions import text as T
 
-# A comma followed by an even number of double quotes up to the end of the line lies
-# outside any quoted field.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, without backtracking into what has matched.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# A quoted field: its content, and what follows the closing quote.
+QUOTED_PATTERN = r'\A"((?:[^"]++|"")*+)"([^"]*+)\z'
 
 
 def line_text(line: Column, line_no: Column) -> Column:
     """The line without one trailing carriage return and, on line 1, without a
     leading byte-order mark."""
-    s = F.regexp_replace(line, "\r$", "")
+    s = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(s, "^\ufeff", "")).otherwise(s)
 
 
 def split_fields(text: Column) -> Column:
     """The line's fields as an array of strings, quotes resolved."""
-    parts = F.split(text, SEPARATOR_PATTERN, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
 
     def unquote(x: Column) -> Column:
-        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-        inner = F.substring(x, F.lit(2), F.length(x) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
+        inner = F.replace(F.regexp_extract(x, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+        return F.when(x.rlike(QUOTED_PATTERN), F.concat(inner, F.regexp_extract(x, QUOTED_PATTERN, 2))).otherwise(x)
 
     return F.transform(parts, unquote)
 

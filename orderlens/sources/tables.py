@@ -31,12 +31,11 @@ def check_required_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> None:
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores (a small
-    input stored as one Parquet row group is read by a single task) over all cores by
-    hashing ``key``. A large input already scans in many partitions and is returned
-    unchanged, so this never adds a shuffle at scale."""
+    """Spread a table stored as a single small file over all cores by hashing ``key``: such
+    a file often has one row group, which a single task reads. A table of several files is
+    returned unchanged, so a large one is never shuffled for this."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if len(df.inputFiles()) > 1 or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
 
