@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import documents, in_fold
+from orderlens.session import store
 
 #: N-grams in a profile.
 PROFILE = 300
@@ -78,7 +79,8 @@ def labelled_sample(docs: DataFrame, most: int = SAMPLE) -> DataFrame:
         F.max("hash").alias("limit")
     )
     rows = docs.select("text", "lang", F.xxhash64("doc_id").alias("hash"))
-    return rows.join(limits, "lang").filter("hash <= limit").select("text", "lang")
+    # Stored, a row for each language is known to be small, and texts stay where they are.
+    return rows.join(store(limits), "lang").filter("hash <= limit").select("text", "lang")
 
 
 def fit_profiles(sample: DataFrame, length: int = PROFILE) -> Profiles:
