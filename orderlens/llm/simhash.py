@@ -209,7 +209,8 @@ def without_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: i
     Documents without an id stay."""
     found = near_duplicates(docs, width, max_bits)
     gone = store(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct())
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(gone, F.col("row.doc_id") == F.col("_gone"), "left_anti").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
