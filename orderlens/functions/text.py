@@ -6,6 +6,8 @@ generation and never call back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,6 +82,13 @@ def parse_order_date(c: Column | str) -> Column:
     return F.when(s.rlike(DATE_PATTERN), s.try_cast("timestamp_ntz"))
 
 
+def parse_date_formats(c: Column | str, formats: Sequence[str]) -> Column:
+    """Midnight of the day that the whole text names under the first of ``formats``
+    (Spark datetime patterns) that fits it, without time zone; null where none does."""
+    s = missing_to_null(c)
+    return F.coalesce(*[F.try_to_date(s, f) for f in formats]).cast("timestamp_ntz")
+
+
 def normalize_text(c: Column | str) -> Column:
     """Lower-cased and Unicode-stripped; missing values stay null."""
     return strip(F.lower(missing_to_null(c)))

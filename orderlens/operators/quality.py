@@ -10,10 +10,15 @@ other. It is a grouped ``min(row_no)`` with partial aggregation, so a line repea
 millions of times collapses map-side before the shuffle; only keys that occur more than
 once are joined back, which adaptive execution broadcasts while that set is small and
 splits with its skew-join handling when one key is hot.
+
+``row_no`` orders the lines: of equal lines the lowest stays. It can be a number or a
+struct, such as the file and the line in it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,7 @@ from orderlens.contract import (
     BLANK_CHECKED_COLUMNS,
     DROP_STEPS,
     KEPT_STEP,
+    PUBLISHED_CLEAN_COLUMNS,
     REQUIRED_COLUMNS,
     RULES,
 )
@@ -31,16 +37,27 @@ RULE_NAMES = tuple(name for name, _, _ in RULES)
 ROW_FLAGGING_RULES = tuple(name for name, _, flags in RULES if flags)
 
 
-def with_line_keys(raw: DataFrame) -> DataFrame:
-    """Add the duplicate key: the eight fields with missing-value tokens as null."""
-    return raw.withColumns({k: T.missing_to_null(c) for k, c in zip(KEY_COLUMNS, REQUIRED_COLUMNS)})
+def _further_key(column: str) -> str:
+    return f"_key_further_{column}"
+
+
+def further_columns(raw: DataFrame) -> list[str]:
+    """The columns of ``raw`` besides the eight text fields and the line's place."""
+    return [c for c in raw.columns if c not in ("row_no", "export_id", "line_no", *REQUIRED_COLUMNS)]
+
+
+def with_line_keys(raw: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """Add the duplicate key: the eight fields with missing-value tokens as null, and the
+    ``further`` columns as they are."""
+    keys = {k: T.missing_to_null(c) for k, c in zip(KEY_COLUMNS, REQUIRED_COLUMNS)}
+    return raw.withColumns(keys | {_further_key(c): F.col(f"`{c}`") for c in further})
 
 
-def repeated_lines(keyed: DataFrame) -> DataFrame:
-    """One row per duplicate key that occurs more than once: its first row_no, the
-    export that first delivered it and the number of copies."""
+def repeated_lines(keyed: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """One row per duplicate key that occurs more than once: its first row_no and the
+    export that first delivered it."""
     return (
-        keyed.groupBy(*KEY_COLUMNS)
+        keyed.groupBy(*[F.col(f"`{k}`") for k in keys])
         .agg(
             # Fixed-width aggregates keep this a hash aggregate (no sort of the keys).
             F.min("row_no").alias("_first_row_no"),
@@ -52,17 +69,14 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
     )
 
 
-def with_first_copy(raw: DataFrame) -> DataFrame:
+def with_first_copy(raw: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """Add ``_first_row_no`` and ``_first_export_id`` of the line's first copy (null
-    when the line is unique) and the key columns."""
-    keyed = with_line_keys(raw)
-    groups = repeated_lines(keyed)
-    renamed = groups.select(
-        *[F.col(k).alias(f"{k}_g") for k in KEY_COLUMNS], "_first_row_no", "_first_export_id"
-    )
-    cond = [keyed[k].eqNullSafe(renamed[f"{k}_g"]) for k in KEY_COLUMNS]
-    joined = keyed.join(renamed, cond, "left")
-    return joined.drop(*[f"{k}_g" for k in KEY_COLUMNS])
+    when the line is unique) and a copy of each ``further`` column."""
+    keys = [*KEY_COLUMNS, *map(_further_key, further)]
+    keyed = with_line_keys(raw, further)
+    renamed = repeated_lines(keyed, keys).toDF(*[f"{k}_g" for k in keys], "_first_row_no", "_first_export_id")
+    cond = [keyed[f"`{k}`"].eqNullSafe(renamed[f"`{k}_g`"]) for k in keys]
+    return keyed.join(renamed, cond, "left").drop(*KEY_COLUMNS, *[f"{k}_g" for k in keys])
 
 
 def _rule_columns() -> dict[str, Column]:
@@ -98,10 +112,19 @@ def drop_reason() -> Column:
     return expr
 
 
-def annotate(raw: DataFrame) -> DataFrame:
+def annotate(raw: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """Raw lines plus rule flags (one boolean column per rule), parsed values
-    (``_date``, ``_quantity_number``, ``_quantity``, ``_unit_price``) and ``drop_reason``."""
-    return add_rule_columns(with_first_copy(raw))
+    (``_date``, ``_quantity_number``, ``_quantity``, ``_unit_price``) and ``drop_reason``.
+    Lines are duplicates when they are equal in the eight text fields and in the
+    ``further`` columns."""
+    return add_rule_columns(with_first_copy(raw, further))
+
+
+def reread_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Annotate lines that were dropped for their date once more, with the date read by the
+    first of ``formats`` that fits its whole text. They have passed the steps before."""
+    df = add_rule_columns(lines.withColumn("_first_row_no", F.lit(None).cast("long")))
+    return df.withColumn("_date", T.parse_date_formats("date", formats)).withColumn("drop_reason", drop_reason())
 
 
 def add_rule_columns(df: DataFrame) -> DataFrame:
@@ -172,14 +195,18 @@ def drop_accounting(annotated: DataFrame) -> DataFrame:
     )
 
 
-def rejected_rows(annotated: DataFrame) -> DataFrame:
+def _further(columns: Sequence[str], taken: Sequence[str]) -> list[Column]:
+    """The ``further`` columns given to ``annotate``, unless the result has their name."""
+    return [F.col(f"`{_further_key(c)}`").alias(c) for c in columns if c not in taken]
+
+
+def rejected_rows(annotated: DataFrame, further: Sequence[str] = ()) -> DataFrame:
     """Quarantine: every dropped line with its drop reason and its raw text fields."""
-    return annotated.filter(F.col("drop_reason").isNotNull()).select(
-        "row_no", "export_id", "drop_reason", *REQUIRED_COLUMNS
-    )
+    columns = ("row_no", "export_id", "drop_reason", *REQUIRED_COLUMNS)
+    return annotated.filter(F.col("drop_reason").isNotNull()).select(*columns, *_further(further, columns))
 
 
-def _clean_projection(kept: DataFrame, *extra: str) -> DataFrame:
+def _clean_projection(kept: DataFrame, *extra: str, further: Sequence[str] = ()) -> DataFrame:
     return kept.select(
         "row_no",
         *extra,
@@ -193,6 +220,7 @@ def _clean_projection(kept: DataFrame, *extra: str) -> DataFrame:
         T.normalize_text("status").alias("status"),
         (F.col("_quantity") * F.col("_unit_price")).alias("revenue"),
         T.year_month("_date").alias("year_month"),
+        *_further(further, ("row_no", *PUBLISHED_CLEAN_COLUMNS)),
     )
 
 
@@ -200,8 +228,9 @@ def _clean_projection(kept: DataFrame, *extra: str) -> DataFrame:
 CAST_STEPS = ("cast_quantity", "cast_unit_price")
 
 
-def clean_orders(annotated: DataFrame, on_cast_error: str = "drop") -> DataFrame:
-    """The kept lines, typed and normalized, with revenue and year_month.
+def clean_orders(annotated: DataFrame, on_cast_error: str = "drop", further: Sequence[str] = ()) -> DataFrame:
+    """The kept lines, typed and normalized, with revenue and year_month, then those of the
+    ``further`` columns given to ``annotate`` that no computed column replaces.
 
     ``on_cast_error="drop"`` rejects a line whose quantity is not a whole number or
     whose price is not a number (it is counted under its cast step); ``"fail"`` makes
@@ -215,9 +244,10 @@ def clean_orders(annotated: DataFrame, on_cast_error: str = "drop") -> DataFrame
         annotated = annotated.withColumn(
             "drop_reason", F.when(failed, F.raise_error(message)).otherwise(F.col("drop_reason"))
         )
-    return _clean_projection(annotated.filter(F.col("drop_reason").isNull()))
+    return _clean_projection(annotated.filter(F.col("drop_reason").isNull()), further=further)
 
 
-def clean_with_source(annotated: DataFrame) -> DataFrame:
-    """Clean lines that also keep the export they came from (for file-level reports)."""
-    return _clean_projection(annotated.filter(F.col("drop_reason").isNull()), "export_id")
+def clean_with_source(annotated: DataFrame, *more: str) -> DataFrame:
+    """Clean lines that also keep the export they came from (for file-level reports) and
+    ``more`` columns of the raw lines."""
+    return _clean_projection(annotated.filter(F.col("drop_reason").isNull()), "export_id", *more)

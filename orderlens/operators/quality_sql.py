@@ -70,9 +70,10 @@ def _date(c: str) -> str:
     )
 
 
-def annotated_sql(source: str = "order_rows") -> str:
+def annotated_sql(source: str = "order_rows", within: tuple[str, ...] = (), order: str = "row_no") -> str:
     """Every raw line of ``source`` with its rule flags, parsed values and first
-    failing cleaning step."""
+    failing cleaning step. Of lines that are equal in the eight fields and in the columns
+    ``within``, the first by ``order`` is no duplicate."""
     return f"""
 SELECT *,
   CASE
@@ -86,8 +87,8 @@ SELECT *,
     WHEN p_number IS NULL THEN 'cast_unit_price'
   END AS drop_reason
 FROM (
-  SELECT row_no, export_id, line_no, {", ".join(_FIELDS)},
-    row_number() OVER (PARTITION BY {", ".join(_m(c) for c in _FIELDS)} ORDER BY row_no) > 1
+  SELECT * EXCLUDE ({", ".join(_FIELDS)}), {", ".join(_FIELDS)},
+    row_number() OVER (PARTITION BY {", ".join([*within, *map(_m, _FIELDS)])} ORDER BY {order}) > 1
       AS duplicate_rows,
     {_blank("order_id")} AS blank_order_id,
     {_blank("customer_id")} AS blank_customer_id,
@@ -110,8 +111,13 @@ FROM (
 
 def clean_sql(source: str = "order_rows") -> str:
     """The clean order table over ``source``: kept lines, typed and normalized."""
+    return typed_sql(annotated_sql(source))
+
+
+def typed_sql(annotated: str, place: str = "row_no") -> str:
+    """The kept lines of ``annotated``, typed and normalized, with the columns ``place``."""
     return f"""
-SELECT row_no,
+SELECT {place},
   {_m("order_id")} AS order_id,
   {_m("customer_id")} AS customer_id,
   p_date AS date,
@@ -122,7 +128,7 @@ SELECT row_no,
   {_strip("lower(" + _m("status") + ")")} AS status,
   q_whole * p_number AS revenue,
   strftime(p_date, '%Y-%m') AS year_month
-FROM ({annotated_sql(source)}) annotated
+FROM ({annotated}) annotated
 WHERE drop_reason IS NULL
 """
 
@@ -211,6 +217,15 @@ DROP_ACCOUNTING_SQL = with_annotated(
     "CAST(count(*) FILTER (WHERE drop_reason IS NULL) AS BIGINT) FROM annotated ORDER BY step_order"
 )
 
+# The lines dropped for their date that pass once MM/dd/yyyy, then dd/MM/yyyy count as dates.
+REPLAYED_DATES_SQL = typed_sql(
+    "SELECT * REPLACE (day AS p_date, CASE WHEN q_number > 0 AND q_whole IS NOT NULL AND p_number IS NOT NULL "
+    "THEN NULL ELSE drop_reason END AS drop_reason) FROM (SELECT *, "
+    "CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+    "THEN coalesce(try_strptime(date, '%m/%d/%Y'), try_strptime(date, '%d/%m/%Y')) END AS day "
+    "FROM (" + annotated_sql() + ") WHERE drop_reason = 'bad_date') WHERE day IS NOT NULL"
+)
+
 # The quarantine of dropped lines.
 REJECTED_ROWS_SQL = with_annotated(
     "SELECT row_no, export_id, drop_reason, " + ", ".join(_FIELDS)

@@ -13,17 +13,20 @@ Plan of the run:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.contract import RULES, SUMMARY_TABLES
+from orderlens.contract import REQUIRED_COLUMNS, RULES, SUMMARY_TABLES
+from orderlens.operators import exports as E
 from orderlens.operators import quality as Q
 from orderlens.operators import summaries as S
 from orderlens.plans import warehouse as W
-from orderlens.sources import csv_files, tables
+from orderlens.session import store
+from orderlens.sources import csv_files, partner_csv, tables
 
 
 @dataclass(frozen=True)
@@ -67,20 +70,22 @@ def run_job(
     """Run the whole job over ``raw`` (row_no, export_id and the eight text fields) and
     publish under ``location``. Fails before writing anything when a required field is
     missing; a failed validation does not stop the run, and neither does a value that does
-    not cast, unless ``on_cast_error`` is ``fail``.
+    not cast, unless ``on_cast_error`` is ``fail``. Further columns tell lines apart when
+    duplicates are sought, and reach the clean and the rejected table.
 
     The annotated lines are persisted; the write of ``clean_orders`` fills that cache
     and observes every count of the run on the way, so the counts cost no pass of
     their own and the validation report is built from them."""
     tables.check_required_columns(raw)
     W.check_no_overlap(location, inputs or [])
-    annotated = Q.annotate(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    further = Q.further_columns(raw)
+    annotated = Q.annotate(raw, further).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         observation = Observation("run_counts")
         observed = annotated.observe(observation, *count_columns())
-        W.publish_clean_orders(Q.clean_orders(observed, on_cast_error), location)
+        W.publish_clean_orders(Q.clean_orders(observed, on_cast_error, further), location)
         counts = observation.get
-        W.publish_table(Q.rejected_rows(annotated), location, "rejected_rows")
+        W.publish_table(Q.rejected_rows(annotated, further), location, "rejected_rows")
         W.publish_table(report_frame(spark, counts), location, "validation_report")
         W.publish_table(Q.bad_rows(annotated), location, "bad_rows")
     finally:
@@ -107,6 +112,83 @@ def run_csv_job(spark: SparkSession, paths: str | list[str], location: str, on_c
     return run_job(spark, raw, location, inputs, on_cast_error)
 
 
+def run_files_job(
+    spark: SparkSession, paths: str | list[str], location: str, further: Sequence[str] = (), on_cast_error: str = "drop"
+) -> RunSummary:
+    """The whole job over CSV files that each have a header of their own. Files that can't be
+    read are left out and listed with the reason in the table ``rejected_files``; the run's
+    counts are stored as ``run_summary``."""
+    inputs = [paths] if isinstance(paths, str) else list(paths)
+    W.check_no_overlap(location, inputs)
+    parsed = csv_files.read_order_files(spark, paths, further)
+    W.publish_table(parsed.files.filter("NOT accepted"), location, "rejected_files")
+    summary = run_job(spark, parsed.rows, location, inputs, on_cast_error)
+    W.publish_table(summary_frame(spark, summary), location, "run_summary")
+    return summary
+
+
+def load_all_sources(
+    spark: SparkSession, order_rows: DataFrame, export_lines: DataFrame, exports: DataFrame, location: str
+) -> DataFrame:
+    """One clean table for parsed export files and partner CSV files together.
+
+    Each file counts in its newest delivery only. Of equal lines the one that was received
+    first stays, whichever feed it is from. Publishes the clean table, the five summaries and
+    the rejected partner files, and returns the clean table."""
+    partner = partner_csv.ingest(export_lines)
+    W.publish_table(partner.files.filter("NOT accepted"), location, "rejected_files")
+    columns = ["export_id", "line_no", *REQUIRED_COLUMNS]
+    current = exports.join(E.current_deliveries(exports), "export_id", "left_semi")
+    lines = (
+        order_rows.select(columns)
+        .unionByName(partner.rows.select(columns))
+        .join(current.select("export_id", "source", "received_at"), "export_id")
+        .withColumn("row_no", F.struct("received_at", "export_id", "line_no"))
+    )
+    clean = Q.clean_with_source(Q.annotate(lines), "line_no", "source").drop("row_no")
+    W.publish_table(clean, location, "clean_orders")
+    stored = W.read_published(spark, location, "clean_orders")
+    publish_summaries(spark, stored, location)
+    return stored
+
+
+def load_strictly(spark: SparkSession, raw: DataFrame, location: str) -> DataFrame:
+    """Load each export file as a whole or not at all.
+
+    A file with a value that doesn't cast fails and the others are loaded. Lines are
+    duplicates only within their file. The clean lines of the loaded files are published with
+    ``export_id`` and ``line_no``; returns the outcome of every file, stored beside them."""
+    by_line = raw.withColumn("row_no", F.col("line_no"))
+    annotated = Q.annotate(by_line, ["export_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        W.publish_table(E.strict_outcomes(annotated), location, "export_outcomes")
+        outcomes = W.read_published(spark, location, "export_outcomes")
+        clean = Q.clean_with_source(annotated).withColumnRenamed("row_no", "line_no")
+        W.publish_table(clean.join(outcomes.filter("loaded"), "export_id", "left_semi"), location, "clean_orders")
+    finally:
+        annotated.unpersist()
+    return outcomes
+
+
+def replay_dates(spark: SparkSession, location: str, formats: Sequence[str]) -> DataFrame:
+    """Read the quarantined dates under ``location`` by further ``formats`` and move the lines
+    that now pass from ``rejected_rows`` to ``clean_orders``, which keeps ``row_no`` here.
+
+    Returns the recovered lines. A second run finds none. After a stop between the two writes,
+    the next run recovers the same lines and adds only those that the clean table lacks."""
+    quarantine = W.read_published(spark, location, "rejected_rows")
+    waiting = F.col("drop_reason") == "bad_date"
+    reread = Q.reread_dates(quarantine.filter(waiting), formats)
+    # Stored, because the tables they are computed from change below.
+    recovered = store(Q.clean_orders(reread))
+    remaining = store(quarantine.filter(~waiting).unionByName(Q.rejected_rows(reread)))
+    present = W.read_published(spark, location, "clean_orders").select("row_no")
+    added = recovered.join(present, "row_no", "left_anti")
+    added.write.mode("append").parquet(W.table_location(location, "clean_orders"))
+    W.publish_table(remaining, location, "rejected_rows")
+    return recovered
+
+
 def summary_frame(spark: SparkSession, summary: RunSummary) -> DataFrame:
     """The run summary as a one-row DataFrame."""
     schema = (

@@ -11,10 +11,13 @@ whatever runs later. Those with a ``location`` argument replace the tables there
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import session
+from orderlens.contract import PUBLISHED_CLEAN_COLUMNS
 from orderlens.operators import approx, customers, exports, models, orders, periods, products, profiling
 from orderlens.operators import quality as Q
 from orderlens.operators.quality_sql import with_clean_orders
@@ -75,6 +78,22 @@ def rejected_rows(spark: SparkSession, source_dir: str, location: str | None = N
     return W.read_published(spark, location, "rejected_rows")
 
 
+# Date formats that partners use besides the expected one, the likelier first.
+FURTHER_DATE_FORMATS = ("MM/dd/yyyy", "dd/MM/yyyy")
+
+
+def replay_rejected_dates(
+    spark: SparkSession, source_dir: str, location: str | None = None, formats: Sequence[str] = FURTHER_DATE_FORMATS
+) -> DataFrame:
+    """The lines dropped for their date that pass once further date formats are read.
+    Publishes the clean table and the quarantine, then moves these lines from one to the other."""
+    location = published_location(spark, source_dir, location)
+    annotated = annotated_lines(spark, source_dir)
+    W.publish_table(Q.clean_orders(annotated), location, "clean_orders")
+    W.publish_table(Q.rejected_rows(annotated), location, "rejected_rows")
+    return etl.replay_dates(spark, location, formats)
+
+
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.column_profile(tables.order_rows(spark, source_dir))
 
@@ -349,6 +368,30 @@ def late_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.late_rows_report(clean, tables.order_exports(spark, source_dir))
 
 
+def monthly_totals_maturity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's revenue grew as later export files arrived."""
+    clean = Q.clean_with_source(annotated_lines(spark, source_dir))
+    return exports.monthly_totals_maturity(clean, tables.order_exports(spark, source_dir))
+
+
+def strict_export_load(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Load each export file as a whole or not at all; one row per file with its outcome."""
+    location = published_location(spark, source_dir, location)
+    return etl.load_strictly(spark, tables.order_rows(spark, source_dir), location)
+
+
+def all_sources_order_load(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """One clean table for the parsed export files and the partner CSV files together."""
+    clean = etl.load_all_sources(
+        spark,
+        tables.order_rows(spark, source_dir),
+        tables.export_lines(spark, source_dir),
+        tables.order_exports(spark, source_dir),
+        published_location(spark, source_dir, location),
+    )
+    return clean.select("export_id", "line_no", "source", *PUBLISHED_CLEAN_COLUMNS)
+
+
 def delivery_delays(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.delivery_delays(tables.order_exports(spark, source_dir))
 

@@ -78,8 +78,10 @@ def publish_counted(df: DataFrame, location: str, name: str) -> int:
 
 
 def publish_clean_orders(clean: DataFrame, location: str) -> str:
-    """Store the clean table in its ten-column layout (without the row number)."""
-    return publish_table(clean.select(*PUBLISHED_CLEAN_COLUMNS), location, "clean_orders")
+    """Store the clean table without the row number: ten columns, then any further ones of
+    the input."""
+    further = [f"`{c}`" for c in clean.columns if c not in ("row_no", *PUBLISHED_CLEAN_COLUMNS)]
+    return publish_table(clean.select(*PUBLISHED_CLEAN_COLUMNS, *further), location, "clean_orders")
 
 
 def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:

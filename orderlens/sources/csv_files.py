@@ -14,12 +14,17 @@ in parallel. A line with more fields than the header stops the read with an erro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.contract import REQUIRED_COLUMNS
 from orderlens.functions import text as T
+from orderlens.session import store
+from orderlens.sources import partner_csv
+from orderlens.sources.partner_csv import ParsedExports
 from orderlens.sources.tables import check_required_columns
 
 _TOO_MANY = "_field_after_the_last"
@@ -62,6 +67,33 @@ def read_order_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+# A record of a CSV text, which ends at a line break outside quotes.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
+RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+
+
+def read_order_files(spark: SparkSession, paths: str | list[str], further: Sequence[str] = ()) -> ParsedExports:
+    """Raw order lines from CSV files that each have a header of their own.
+
+    The names in a file's header bind its fields in any order. ``rows`` holds the lines of all
+    accepted files with the eight text fields and the ``further`` columns; ``row_no`` is the
+    file and the record in it. ``files`` lists every file with the reason why it was rejected:
+    a missing required column, or a record with more fields than the header. A task holds one
+    whole file at a time, so very large files are better read with :func:`read_order_csv`."""
+    texts = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
+    records = F.regexp_extract_all("value", F.lit(RECORD_PATTERN), F.lit(1))
+    # Stored, since the headers, the widths and the fields are each read from it.
+    lines = store(texts.select("file", F.posexplode(records).alias("_at", "line"))).select(
+        "file", F.xxhash64("file").alias("export_id"), (F.col("_at") + 1).alias("line_no"), "line"
+    )
+    parsed = partner_csv.ingest(lines, further)
+    names = lines.filter("line_no = 1").select("export_id", "file")
+    return ParsedExports(
+        rows=parsed.rows.select(F.struct("export_id", "line_no").alias("row_no"), "*"),
+        files=names.join(parsed.files, "export_id"),
+    )
+
+
 def shape(df: DataFrame) -> tuple[int, int]:
     """(rows, columns) of what was read: one counting job."""
     return df.count(), len(df.columns)

@@ -10,6 +10,7 @@ parsed in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,8 +68,9 @@ class ParsedExports:
     files: DataFrame
 
 
-def ingest(lines: DataFrame) -> ParsedExports:
-    """Parse partner files into raw order rows (export_id, line_no, eight text fields).
+def ingest(lines: DataFrame, further: Sequence[str] = ()) -> ParsedExports:
+    """Parse partner files into raw order rows (export_id, line_no, eight text fields and
+    the ``further`` columns, null where a file lacks them).
 
     A file is rejected whole when its header lacks a required name or any data line has
     more fields than the header. Empty lines are skipped; short lines get nulls; a field
@@ -94,7 +96,7 @@ def ingest(lines: DataFrame) -> ParsedExports:
     accepted = files.filter("accepted").select("export_id", "header_columns")
     bound = data.join(accepted, "export_id")
     values = {}
-    for c in REQUIRED_COLUMNS:
+    for c in (*REQUIRED_COLUMNS, *further):
         pos = F.array_position("header_columns", F.lit(c))
         raw = F.when((pos > 0) & (pos <= F.size("_fields")), F.element_at("_fields", pos.cast("int")))
         values[c] = T.missing_to_null(raw).alias(c)

@@ -97,3 +97,51 @@ def test_cast_failures_drop_or_fail(spark):
     with pytest.raises(Exception) as err:
         Q.clean_orders(annotated, on_cast_error="fail").collect()
     assert "does not cast" in str(err.value)
+
+
+# Made-up files: other column orders, a byte-order mark, quoted line breaks, a file without
+# a category and one with a line that is too long.
+FILES = {
+    "a.csv": '﻿note,order_id,customer_id,date,product,category,quantity,unit_price,status\r\n'
+    '"first\nsecond, third",ORD-1,CUST-1,2024-01-05,"the ""best"" mug",kitchen,2,3.50,completed\r\n'
+    "other,ORD-1,CUST-1,2024-01-05,\"the \"\"best\"\" mug\",kitchen,2,3.50,completed\r\n",
+    "b.csv": " order_id , customer_id,date,product,category,quantity,unit_price,status\n"
+    'ORD-2,CUST-2,2024-01-06,5" pipe,hardware,1,4,pending\n\nORD-3,CUST-2,2024-01-06,lamp\n',
+    "c.csv": "order_id,customer_id,date,product,quantity,unit_price,status\nORD-4,CUST-2,2024-01-06,lamp,1,4,pending\n",
+    "d.csv": "order_id,customer_id,date,product,category,quantity,unit_price,status\n"
+    "ORD-5,CUST-2,2024-01-06,lamp,home,1,4,pending,more\n",
+    "e.csv": "order_id,customer_id,date,product,category,quantity,unit_price,status,note\n"
+    'ORD-1,CUST-1,2024-01-05,"the ""best"" mug",kitchen,2,3.50,completed,other',
+}
+
+
+def test_job_over_files_with_headers_of_their_own(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    for name, text in FILES.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    location = os.path.join(tempfile.mkdtemp(dir=scratch), "published")
+    summary = etl.run_files_job(spark, os.path.join(folder, "*.csv"), location, ["note"])
+    assert (summary.rows_ingested, summary.rows_clean) == (5, 3)
+    clean = spark.read.parquet(os.path.join(location, "clean_orders"))
+    assert clean.columns[-1] == "note"
+    found = {(r["order_id"], r["product"], r["note"], r["revenue"]) for r in clean.collect()}
+    assert found == {
+        ("ORD-1", 'the "best" mug', "first\nsecond, third", 7.0),
+        ("ORD-1", 'the "best" mug', "other", 7.0),
+        ("ORD-2", '5" pipe', None, 4.0),
+    }
+    rejected = spark.read.parquet(os.path.join(location, "rejected_files")).collect()
+    assert {(os.path.basename(r["file"]), r["reason"]) for r in rejected} == {
+        ("c.csv", "missing columns: category"),
+        ("d.csv", "a line has more fields than the header"),
+    }
+    assert spark.read.parquet(os.path.join(location, "run_summary")).first()["rows_clean"] == 3
+
+
+def test_further_columns_of_one_file_reach_the_clean_table(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    path = _write(folder, "orders.csv", FILES["e.csv"] + "\n" + FILES["e.csv"].split("\n")[1] + " one\n")
+    etl.run_csv_job(spark, path, os.path.join(folder, "published"))
+    clean = spark.read.parquet(os.path.join(folder, "published", "clean_orders"))
+    assert {r["note"] for r in clean.collect()} == {"other", "other one"}

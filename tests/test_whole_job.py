@@ -10,7 +10,7 @@ import pytest
 from orderlens.operators import quality_sql as QS
 from orderlens.operators import summaries as S
 from orderlens.plans import etl, reports, warehouse
-from orderlens.sources import tables
+from orderlens.sources import partner_csv, tables
 from tests.helpers import assert_same_rows, duck
 
 
@@ -74,3 +74,45 @@ def test_caller_sql_over_published_tables(spark, small_dir):
         )
     ).df()
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_all_sources_give_one_clean_table(spark, request, scratch, folder):
+    source = request.getfixturevalue(folder)
+    location = os.path.join(tempfile.mkdtemp(dir=scratch), "published")
+    got = reports.all_sources_order_load(spark, source, location).toPandas()
+    con = duck(source)
+    con.register("partner_rows", partner_csv.ingest(tables.export_lines(spark, source)).rows.toPandas())
+    con.execute(
+        "CREATE TABLE lines AS SELECT r.*, source, received_at FROM "
+        "(SELECT * EXCLUDE (row_no) FROM order_rows UNION ALL BY NAME SELECT * FROM partner_rows) r "
+        "JOIN (SELECT * FROM order_exports QUALIFY row_number() OVER "
+        "(PARTITION BY file_name ORDER BY received_at DESC, export_id DESC) = 1) USING (export_id)"
+    )
+    annotated = QS.annotated_sql("lines", order="received_at, export_id, line_no")
+    assert_same_rows(got, con.execute(QS.typed_sql(annotated, "export_id, line_no, source")).df())
+    stored = warehouse.read_published(spark, location, "monthly_totals")
+    assert stored.agg({"total_quantity": "sum"}).first()[0] == got["quantity"].sum()
+
+
+def test_replaying_dates_moves_lines_once(spark, scratch, small_dir):
+    location = os.path.join(tempfile.mkdtemp(dir=scratch), "published")
+    recovered = reports.replay_rejected_dates(spark, small_dir, location).count()
+    assert recovered > 0
+
+    def sizes():
+        return [warehouse.read_published(spark, location, name).count() for name in ("clean_orders", "rejected_rows")]
+
+    before = sizes()
+    assert sum(before) == tables.order_rows(spark, small_dir).count()
+    assert etl.replay_dates(spark, location, reports.FURTHER_DATE_FORMATS).count() == 0
+    assert sizes() == before
+
+
+def test_files_that_fail_leave_no_line(spark, scratch, small_dir):
+    location = os.path.join(tempfile.mkdtemp(dir=scratch), "published")
+    outcomes = reports.strict_export_load(spark, small_dir, location).toPandas()
+    stored = warehouse.read_published(spark, location, "clean_orders").toPandas()
+    assert stored.groupby("export_id").size().to_dict() == {
+        r.export_id: r.lines_loaded for r in outcomes.itertuples() if r.lines_loaded
+    }
