@@ -83,7 +83,6 @@ def customer_lifetime(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             F.sum("revenue").alias("total_spend"),
         )
-        .orderBy("customer_id")
     )
 
 
@@ -178,7 +177,7 @@ def customer_rfm_segments(clean: DataFrame, as_of: str = "2025-01-01") -> DataFr
         score("_r_rank").alias("r_score"),
         score("_f_rank").alias("f_score"),
         score("_m_rank").alias("m_score"),
-    ).orderBy("customer_id")
+    )
 
 
 def new_vs_returning_monthly(clean: DataFrame) -> DataFrame:
@@ -211,7 +210,7 @@ def customer_category_mix(clean: DataFrame) -> DataFrame:
     share = F.when(F.col("_total") != 0, F.col("spend") / F.col("_total"))
     return cells.join(totals, "customer_id").select(
         "customer_id", "category", "spend", share.alias("spend_share")
-    ).orderBy("customer_id", "category")
+    )
 
 
 def revenue_concentration(customer_summary: DataFrame, percents=(1, 10, 50)) -> DataFrame:
@@ -258,7 +257,7 @@ def unknown_customers(clean: DataFrame, regions: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("total_revenue"))
     )
     known = regions.select("customer_id")
-    return per_customer.join(known, "customer_id", "left_anti").orderBy("customer_id")
+    return per_customer.join(known, "customer_id", "left_anti")
 
 
 
@@ -281,7 +280,6 @@ def signup_after_first_order(clean: DataFrame, regions: DataFrame) -> DataFrame:
             "first_order_date",
             F.datediff("signup_date", "first_order_date").alias("days_after"),
         )
-        .orderBy("customer_id")
     )
 
 

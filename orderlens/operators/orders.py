@@ -25,7 +25,6 @@ def order_totals(clean: DataFrame) -> DataFrame:
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )
-        .orderBy("order_id")
     )
 
 
@@ -50,7 +49,7 @@ def order_id_conflicts(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
         )
     )
-    return per_order.filter((F.col("customers") > 1) | (F.col("dates") > 1)).orderBy("order_id")
+    return per_order.filter((F.col("customers") > 1) | (F.col("dates") > 1))
 
 
 def linked_order_customers(clean: DataFrame) -> DataFrame:
@@ -77,7 +76,6 @@ def linked_order_customers(clean: DataFrame) -> DataFrame:
     return (
         components.join(sizes, "component")
         .select(F.col("vertex").alias("customer_id"), F.col("component").alias("group_id"), "group_size")
-        .orderBy("group_id", "customer_id")
     )
 
 

@@ -1,8 +1,8 @@
 """Product reports: per-category top lists, refund rates, monthly ranks, price history,
 price outliers, spelling variants, category consistency and products bought together.
 
-All of them aggregate first; windows run only over aggregated rows partitioned by a
-category or month, whose size is bounded by the number of products.
+All of them aggregate first. Windows run only over aggregated rows, and the ranks within a
+month are counted with the distributed prefix scan.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import text as T
 from orderlens.functions.money import money_key
-from orderlens.session import materialize
 from orderlens.operators.quality_sql import blank_sql, missing_sql, strip_sql, with_clean_orders
+from orderlens.operators.scan import prefix_aggregate
+from orderlens.session import materialize
 
 
 def top_products_per_category(clean: DataFrame, n: int = 3) -> DataFrame:
@@ -58,9 +59,12 @@ def refund_rate_by_product(clean: DataFrame) -> DataFrame:
 def product_monthly_rank(clean: DataFrame) -> DataFrame:
     """Every product's dense revenue rank within each month (1 = highest)."""
     cells = clean.groupBy("year_month", "product").agg(F.sum("revenue").alias("total_revenue"))
-    w = Window.partitionBy("year_month").orderBy(money_key("total_revenue").desc())
-    return cells.withColumn("revenue_rank", F.dense_rank().over(w).cast("int")).orderBy(
-        "year_month", "revenue_rank", "product"
+    # Stored: the sums are joined to their ranks, so they must not be added up again.
+    cells = materialize(cells.withColumn("_key", -money_key("total_revenue")))
+    sums = cells.select("year_month", "_key").distinct().withColumn("_one", F.lit(1))
+    ranks = prefix_aggregate(sums, "_key", "_one", group_cols=["year_month"], out="_rank")
+    return cells.join(ranks.select("year_month", "_key", "_rank"), ["year_month", "_key"]).select(
+        "year_month", "product", "total_revenue", F.col("_rank").cast("int").alias("revenue_rank")
     )
 
 
@@ -73,7 +77,6 @@ def product_price_history(clean: DataFrame) -> DataFrame:
             F.max(F.to_date("date")).alias("last_date"),
             F.count(F.lit(1)).alias("lines"),
         )
-        .orderBy("product", "unit_price")
     )
 
 
@@ -88,7 +91,7 @@ def price_outliers(clean: DataFrame, low: float = 0.5, high: float = 2.0) -> Dat
         | (F.col("unit_price") > F.col("median_price") * high)
         | (F.col("unit_price") <= 0)
     )
-    return joined.filter(far).select("row_no", "product", "unit_price", "median_price").orderBy("row_no")
+    return joined.filter(far).select("row_no", "product", "unit_price", "median_price")
 
 
 def product_spelling_variants(annotated_raw: DataFrame) -> DataFrame:
