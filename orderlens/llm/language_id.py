@@ -25,7 +25,7 @@ from orderlens.session import store
 
 #: N-grams in a profile.
 PROFILE = 300
-#: The most labelled documents per language that the profiles are fitted on.
+#: About how many labelled documents per language the profiles are fitted on.
 SAMPLE = 4000
 #: What a text without letters is given.
 UNKNOWN = "und"
@@ -70,17 +70,17 @@ def profile(grams: np.ndarray, counts: np.ndarray, length: int = PROFILE) -> np.
     return grams[np.lexsort((grams, -counts))][:length]
 
 
-def labelled_sample(docs: DataFrame, most: int = SAMPLE) -> DataFrame:
-    """At most ``most`` documents (text, lang) of each language, those with the least hashes.
-    ``docs`` has ``doc_id``, ``text`` and ``lang``; those without a language are left out."""
-    labelled = docs.filter("lang is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
-    first = Window.partitionBy("lang").orderBy("hash", "doc_id")
-    limits = labelled.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= most).groupBy("lang").agg(
-        F.max("hash").alias("limit")
-    )
-    rows = docs.select("text", "lang", F.xxhash64("doc_id").alias("hash"))
+def labelled_sample(docs: DataFrame, size: int = SAMPLE) -> DataFrame:
+    """About ``size`` documents (text, lang) of each language, or all of them if there are
+    fewer: those whose hashes lie in the first ``size / count`` of all hashes, so reruns agree
+    and nothing is sorted. ``docs`` has ``doc_id``, ``text`` and ``lang``; those without a
+    language are left out."""
+    labelled = docs.filter("lang is not null")
+    shares = labelled.groupBy("lang").agg((F.lit(float(size)) / F.count(F.lit(1))).alias("share"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
+    rows = labelled.select("text", "lang", place.alias("place"))
     # Stored, a row for each language is known to be small, and texts stay where they are.
-    return rows.join(store(limits), "lang").filter("hash <= limit").select("text", "lang")
+    return rows.join(store(shares), "lang").filter("place < share").select("text", "lang")
 
 
 def fit_profiles(sample: DataFrame, length: int = PROFILE) -> Profiles:

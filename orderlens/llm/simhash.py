@@ -198,8 +198,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     labelled = distinct.join(labels.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    least = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    # Stored, so that the join can split the rows of a fingerprint that many documents share.
+    # Both stored, so that the joins can split a component of many fingerprints and a
+    # fingerprint that many documents share.
+    least = store(labelled.groupBy("component").agg(F.min("first").alias("component_id")))
     named = store(labelled.join(least, "component").select("fingerprint", "component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 

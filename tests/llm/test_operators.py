@@ -264,6 +264,15 @@ def test_languages(spark):
     assert [known.predict(text) for text in (None, "", "12 !")] == [("und", 0.0)] * 3
 
 
+def test_language_sample_is_bounded_and_repeatable(spark):
+    rows = [(i, f"text {i}", "en" if i % 100 else "de", None) for i in range(20000)] + [(None, f"text {i}", None, None) for i in range(9)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    drawn = [sorted(map(tuple, language_id.labelled_sample(docs.repartition(n), 400).collect())) for n in (2, 5)]
+    assert drawn[0] == drawn[1]
+    counts = Counter(lang for _, lang in drawn[0])
+    assert counts["de"] == 200 and 300 < counts["en"] < 500 and len(counts) == 2
+
+
 def response(body: bytes, head: str = "Content-Type: text/html; charset=latin-1") -> bytes:
     block = f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body
     return (
