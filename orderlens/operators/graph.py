@@ -27,8 +27,9 @@ def _next_labels(both: DataFrame, labels: DataFrame) -> DataFrame:
     offers = both.join(neighbour, "dst").groupBy(F.col("src").alias("vertex")).agg(F.min("_offer").alias("_offer"))
     offered = labels.join(offers, "vertex", "left")
     hooks = offered.groupBy(F.col("component").alias("vertex")).agg(F.min("_offer").alias("_hook"))
-    lowered = offered.join(hooks, "vertex", "left").select(
-        "vertex", F.least("component", "_offer", "_hook").alias("component")
+    # Stored, so that the last join can split a label that many vertices carry.
+    lowered = store(
+        offered.join(hooks, "vertex", "left").select("vertex", F.least("component", "_offer", "_hook").alias("component"))
     )
     named = lowered.select(F.col("vertex").alias("component"), F.col("component").alias("_jump"))
     return lowered.join(named, "component", "left").select(
