@@ -240,6 +240,20 @@ def test_language_model(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_training_goes_on_from_the_averaged_network(spark, monkeypatch):
+    random.seed(2)
+    rows = [(i, " ".join((ENGLISH if i % 2 else GERMAN).split()[i % 7 :]), None, None) for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(8).cache()
+    vocab, rare = neural_lm.vocabulary(neural_lm.word_counts(docs).cache())
+
+    def total() -> float:
+        return neural_lm.score(docs, vocab, rare, neural_lm.fit(docs, vocab)).agg(F.sum("score")).first()[0]
+
+    whole = total()
+    monkeypatch.setattr(neural_lm, "PASSES", 1)
+    assert whole > total() + 100
+
+
 def test_secrets(spark):
     random.seed(3)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
