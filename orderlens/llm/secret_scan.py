@@ -1,9 +1,9 @@
 """Finding secrets in texts: known forms, and strings that look randomly generated.
 
 Three patterns give the base findings: values assigned to names such as ``password``, access
-key ids, and long hexadecimal strings. Beyond these, every long unbroken string is tested for
-randomness. Its encoding (hexadecimal, base 32 or base 64) follows from the characters it
-uses. Three tests compare it with a uniform draw from that alphabet: chi-squared for the
+key ids, and long hexadecimal strings. Beyond these, long unbroken strings are tested for
+randomness if they mix digits with letters, and have both cases where they hold other characters.
+Their encoding (hexadecimal, base 32, 36 or 64) follows from the characters they use. Three tests compare it with a uniform draw from that alphabet: chi-squared for the
 characters' frequencies, runs above and below the alphabet's middle, and the correlation of
 neighbouring characters. Together they give one p-value, small for words, names and numbering.
 
@@ -45,6 +45,7 @@ STEPS, LAST_STEP = 10, 3000
 _ENCODINGS = (
     ("hex", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$|^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789abcdef"),
     ("base32", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("base36", r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$|^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
 
@@ -107,7 +108,8 @@ def randomness(strings: DataFrame) -> DataFrame:
     string of that encoding and length departs as far from a uniform draw."""
     name = F.coalesce(*(F.when(F.col("value").rlike(pattern), F.lit(i)) for i, (_, pattern, _) in enumerate(_ENCODINGS)))
     alphabets = F.array(*(F.lit(alphabet) for _, _, alphabet in _ENCODINGS))
-    plain = F.when(name == 0, F.lower("value")).otherwise(F.translate("value", "-_", "+/"))
+    one_case = [i for i, (_, _, alphabet) in enumerate(_ENCODINGS) if alphabet.islower()]
+    plain = F.when(name.isin(one_case), F.lower("value")).otherwise(F.translate("value", "-_", "+/"))
     n, k = F.col("n"), F.col("k")
     coded = strings.withColumn("encoding", name).filter("encoding is not null").withColumns({
         "plain": plain, "alphabet": F.get(alphabets, F.col("encoding")), "n": F.char_length("value").cast("double"),

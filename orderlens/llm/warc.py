@@ -30,8 +30,14 @@ DERIVED = (
 )
 _FIELDS = ["warc_type", "record_id", "refers_to", "target_uri", "warc_date", "source_digest", "block_digest"]
 
+# A head need not be closed: it ends before the first text or element that cannot stand in one.
+_HEAD = (
+    r"<head\b[^>]*>(?:\s+|<!--.*?(?:-->|\Z)|<(script|style|template|noscript|noframes)\b.*?(?:</\2\s*>|\Z)"
+    r"|<title\b[^>]*>(?:(?:(?!</head\b|<body\b).)*?</title\s*>|[^<]*)"
+    r"|<(?:base|basefont|bgsound|head|html|link|meta)\b[^>]*>|<[!?][^>]*>|</(?!(?:head|body|html|br)\b)[^>]*>)*+"
+)
 # Elements whose content is not shown as text, and those that end a line.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|{_HEAD}", re.S | re.I)
 _BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
     r"|section|table|td|th|tr|ul)\b[^>]*>", re.I,

@@ -270,6 +270,18 @@ def test_secrets(spark):
     assert sum(added[:40]) >= 38 and not any(added[40:])
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+def test_random_keys_in_one_case(spark, letters):
+    random.seed(5)
+    # Made-up keys, and words run together with a number.
+    keys = ["".join(random.choices(letters + "0123456789", k=40)) for _ in range(40)]
+    wordy = [f"thecatandthedogwentoverthehill{i}withtheirfriendsandsawthatitwasgood" for i in range(40)]
+    wordy = [value.upper() if letters.isupper() else value for value in wordy]
+    docs = spark.createDataFrame([(i, f"see {value} there", None, None) for i, value in enumerate([*keys, *wordy])], SCHEMA)
+    found = {r["doc_id"]: bool(r["added"]) for r in secret_scan.find_secrets(docs).collect()}
+    assert sum(found[i] for i in range(40)) >= 38 and not any(found[i] for i in range(40, 80))
+
+
 def test_languages(spark):
     random.seed(4)
     rows = [(i, " ".join(random.choices((ENGLISH if i % 2 else GERMAN).split(), k=20)), "en" if i % 2 else "de", None) for i in range(200)]
@@ -309,3 +321,13 @@ def test_derived_archive_records(spark):
     assert len(warc.derive(response(b"\x00\x01", "Content-Type: image/png"))) == 1
     rows = spark.createDataFrame([(1, response(page)), (2, None), (3, b"junk"), (None, b"")], "row long, record binary")
     assert [r["row"] for r in warc.derived_records(rows, "row").collect()] == [1, 1]
+
+
+@pytest.mark.parametrize("head", [
+    "<head><title>Name</title><script>'<div>code'</script><body>",
+    "<head><meta charset=utf-8><title>Name</title>",
+    "<head><title>Name<body>",
+    "<head><title>Name</title></head><body>",
+])
+def test_text_follows_a_head_that_may_be_open(head):
+    assert warc.plain_text(f"<html>{head}<p>First</p><p>Second") == "First\nSecond"
