@@ -1,18 +1,20 @@
 """Scoring texts with a log-bilinear neural language model trained here.
 
-The model predicts a token from the four before it. Each word belongs to a class: the most
-frequent words have one of their own, the others share one with the words of the same ending.
-A linear map of the context's class vectors predicts the next class's vector; the softmax of
-its products with all class vectors gives the class's probability, and a word's share of its
-class follows from its count plus one. Every class keeps the share of one count for words that
-training never saw. So the probabilities of all tokens after a context sum to one.
+The model predicts a token from the four before it. The ``KNOWN_WORDS`` most frequent words have
+vectors of their own, as context and as the next word. Each word also belongs to a class: the
+most frequent have one to themselves, the others share one with the words of the same ending. A
+linear map of the context's vectors (a word's is its class's plus its own) predicts the next
+vector. The softmax of its products with all class vectors gives the class's probability; a
+word's share of its class is its count plus one, times the exponential of the product with the
+word's vector. Rarer words count without that factor, and every class keeps the share of one count
+for words that training never saw. So the probabilities of all tokens after a context sum to one.
 
 Training covers every training text. Word counts are gathered over the whole corpus. The
 network learns by noise-contrastive estimation: each task fits a copy to its own texts, the
-copies are averaged by their number of tokens, and the next pass starts from the average.
+copies are averaged by how many tokens each part has learned from, and the next pass starts
+from the average.
 
-Only bounded data goes to the tasks: the network, and the counts of ``KNOWN_WORDS`` frequent
-words. The counts of rarer words are joined to the documents that contain them.
+Only bounded data goes to the tasks: the network, and the counts of the known words. The counts of rarer words are joined to the documents that contain them.
 
 A text's tokens are its words (A-Z in lower case, split at ASCII white space) and one end. A
 null text is empty.
@@ -36,10 +38,16 @@ from orderlens.session import store
 WORD_CLASSES, ENDING_CLASSES = 127, 127
 SIZE, CONTEXT = 16, 4
 NOISE, BATCH, RATE, PASSES = 64, 4096, 0.1, 2
+#: Tokens of one class that share the words drawn as noise, and how many are drawn for them.
+BLOCK, BLOCK_NOISE = 32, 32
+#: Tokens in one step for the words within their classes, and the rate of all word vectors.
+WORD_BATCH, WORD_RATE = 1 << 13, 0.05
 #: Tokens scored at a time, so that their scores for all classes fit a processor's cache.
 SCORED = 512
 #: Characters of text that a task splits into tokens at a time, at least one text.
 HELD_BYTES = 1 << 20
+#: Scores of words within their classes computed at a time.
+SCORED_CELLS = 1 << 17
 KNOWN_WORDS = 1 << 18
 #: Longer words stay out of what is sent to tasks.
 KNOWN_BYTES = 64
@@ -91,6 +99,14 @@ class Vocabulary:
     class_counts: np.ndarray
     class_weights: np.ndarray  # of the words that share the class: their counts plus one each, and one
 
+    def __post_init__(self) -> None:
+        """The known words in the order of their classes, and where each class starts there."""
+        known = self.classes[:-1]
+        self.members = np.argsort(known, kind="stable")
+        self.starts = np.searchsorted(known[self.members], np.arange(len(self.class_counts) + 1))
+        self.summed = np.append(0.0, np.cumsum(self.counts[self.members] + 1.0))
+        self.known_weights = np.diff(self.summed[self.starts])
+
     def classes_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The words' places, -1 for those not known, and their classes."""
         places = np.fromiter((self.place.get(word, -1) for word in words), np.int64, len(words))
@@ -141,34 +157,46 @@ def vocabulary(counts: DataFrame, known_words: int = KNOWN_WORDS) -> tuple[Vocab
 
 
 class Network:
-    """The log-bilinear model over classes, its parameters in one vector."""
+    """The log-bilinear model: the parameters of the classes in one vector, and those of the
+    known words, a row each, as context (``near``) and as the next word (``own``). The last row
+    is that of all other words and stays zero."""
 
-    def __init__(self, n_classes: int, values: np.ndarray) -> None:
+    def __init__(self, n_classes: int, values: np.ndarray, near: np.ndarray | None = None, own: np.ndarray | None = None) -> None:
         self.n, self.values = n_classes, values.astype(np.float32)
         cuts = np.cumsum([n_classes * SIZE, n_classes * SIZE, CONTEXT * SIZE * SIZE])
         context, target, maps, self.bias = np.split(self.values, cuts)
         self.context, self.target = context.reshape(-1, SIZE), target.reshape(-1, SIZE)
         self.maps = maps.reshape(CONTEXT, SIZE, SIZE)
+        none = np.zeros((1, SIZE), np.float32)
+        self.near, self.own = none if near is None else near, none if own is None else own
 
     @classmethod
-    def new(cls, class_counts: np.ndarray) -> Network:
-        """A network that gives each class its share of all tokens, whatever the context."""
+    def new(cls, class_counts: np.ndarray, n_words: int = 0) -> Network:
+        """A network that gives each class its share of all tokens, and each word its share of
+        the class, whatever the context."""
         n, random = len(class_counts), np.random.default_rng(0)
         vectors = random.normal(0, 0.1, (2, n * SIZE))
         maps = np.tile(np.eye(SIZE).ravel() / CONTEXT, CONTEXT)
-        return cls(n, np.concatenate([*vectors, maps, np.log((class_counts + 1) / (class_counts.sum() + n))]))
+        values = np.concatenate([*vectors, maps, np.log((class_counts + 1) / (class_counts.sum() + n))])
+        return cls(n, values, *np.zeros((2, n_words + 1, SIZE), np.float32))
 
-    def predicted(self, before: np.ndarray) -> np.ndarray:
-        """The vectors predicted from the classes ``before`` each token, the nearest first."""
-        return sum((self.context @ m)[before[:, i]] for i, m in enumerate(self.maps))
+    def predicted(self, before: np.ndarray, words: np.ndarray | None = None) -> np.ndarray:
+        """The vectors predicted from the classes ``before`` each token, the nearest first, and
+        from the places of the ``words`` there."""
+        found = sum((self.context @ m)[before[:, i]] for i, m in enumerate(self.maps))
+        return found if words is None else found + sum(self.near[words[:, i]] @ m for i, m in enumerate(self.maps))
 
     def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Natural logarithms of the normalised probabilities of ``classes``."""
+        return self.class_logs(self.predicted(before), classes)
+
+    def class_logs(self, predicted: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The same after contexts from which the vectors ``predicted`` follow."""
         found = np.empty(len(classes), np.float64)
         weights = np.ascontiguousarray(self.target.T)
         for at in range(0, len(classes), SCORED):
             own = slice(at, at + SCORED)
-            scores = self.predicted(before[own]) @ weights
+            scores = predicted[own] @ weights
             scores += self.bias
             if scores.max() > 50:
                 scores -= scores.max(axis=1, keepdims=True)
@@ -176,6 +204,26 @@ class Network:
             found[own] = true - np.log(np.exp(scores, out=scores).sum(axis=1))
         return found
 
+    def share_logs(self, predicted: np.ndarray, places: np.ndarray, classes: np.ndarray, vocab: Vocabulary) -> np.ndarray:
+        """Natural logarithms of the words' shares of their classes, without the factor of the
+        word's count plus one."""
+        found = np.zeros(len(classes), np.float64)
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(self.n + 1))
+        for c in np.flatnonzero((np.diff(ends) > 0) & (vocab.class_weights > 0)).tolist():
+            members = vocab.members[vocab.starts[c] : vocab.starts[c + 1]]
+            vectors, weights = self.own[members].T, (vocab.counts[members] + 1).astype(np.float32)
+            rest, size = vocab.class_weights[c] - vocab.known_weights[c], max(1, SCORED_CELLS // max(1, len(members)))
+            for at in range(ends[c], ends[c + 1], size):
+                own = order[at : min(at + size, ends[c + 1])]
+                scores = predicted[own] @ vectors
+                over = max(0.0, float(scores.max(initial=0)) - 50)
+                if over:
+                    scores -= over
+                found[own] = -over - np.log(np.exp(scores, out=scores) @ weights + rest * np.exp(-over))
+        shared = vocab.class_weights[classes] > 0
+        return found + np.where(shared, (predicted * self.own[places]).sum(axis=1), -np.log(np.append(vocab.counts, 0)[places] + 1.0))
+
 
 def _summed(rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     """The sums of the ``rows`` that have each number below ``n`` in ``at``."""
@@ -183,21 +231,41 @@ def _summed(rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(cells, rows.ravel(), n * SIZE).reshape(n, SIZE)
 
 
+class Rows:
+    """Word vectors in training: AdaGrad with one rate for each row, and how often it was used."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self.values, self.squares, self.uses = values, np.ones(len(values), np.float32), np.zeros(len(values), np.int64)
+
+    def add(self, places: np.ndarray, steps: np.ndarray) -> None:
+        """Follow the ``steps``, summed for each of the ``places``; -1 stands for no word."""
+        order = np.argsort(places, kind="stable")
+        order = order[np.searchsorted(places[order], 0) :]
+        if len(order):
+            found, first, uses = np.unique(places[order], return_index=True, return_counts=True)
+            summed = np.add.reduceat(steps[order], first, axis=0)
+            self.squares[found] += (summed * summed).mean(axis=1)
+            self.values[found] += WORD_RATE * summed / np.sqrt(self.squares[found])[:, None]
+            self.uses[found] += uses
+
+
 class Trainer:
     """Fits a network by noise-contrastive estimation with AdaGrad."""
 
-    def __init__(self, network: Network, class_counts: np.ndarray, seed: int) -> None:
-        self.net, self.random = network, np.random.default_rng(seed)
+    def __init__(self, network: Network, vocab: Vocabulary, seed: int) -> None:
+        self.net, self.vocab, self.random = network, vocab, np.random.default_rng(seed)
+        self.near, self.own = Rows(network.near), Rows(network.own)
+        class_counts = vocab.class_counts
         self.noise = (class_counts + 1) / (class_counts.sum() + len(class_counts))
         self.log_noise = np.log(NOISE * self.noise).astype(np.float32)
         self.cumulative = np.cumsum(self.noise)
         self.squares = np.full(len(network.values), 1e-6)
 
-    def learn(self, before: np.ndarray, classes: np.ndarray) -> None:
+    def learn(self, before: np.ndarray, words: np.ndarray, classes: np.ndarray) -> None:
         """One step: tell the true ``classes`` from ``NOISE`` others drawn for all of them."""
         net, n = self.net, self.net.n
         drawn = np.minimum(np.searchsorted(self.cumulative, self.random.random(NOISE)), n - 1)
-        predicted, true, false = net.predicted(before), net.target[classes], net.target[drawn]
+        predicted, true, false = net.predicted(before, words), net.target[classes], net.target[drawn]
         true_score = (predicted * true).sum(axis=1) + net.bias[classes] - self.log_noise[classes]
         false_score = predicted @ false.T + net.bias[drawn] - self.log_noise[drawn]
         up, down = 1 / (1 + np.exp(true_score)), -1 / (1 + np.exp(-false_score))
@@ -210,16 +278,45 @@ class Trainer:
             own = _summed(slope, before[:, i], n)
             context += own @ m.T
             maps[i] = net.context.T @ own
+            maps[i] += net.near[words[:, i]].T @ slope
+        self.near.add(words.T.ravel(), np.concatenate([slope @ m.T for m in net.maps]))
         step = np.concatenate([context.ravel(), target.ravel(), maps.ravel(), bias]) / len(classes)
         self.squares += step * step
         net.values += (RATE * step / np.sqrt(self.squares)).astype(np.float32)
 
-
-def _contexts(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The classes of the ``CONTEXT`` tokens before each token, ends standing before a text.
-    ``starts`` has for each token the position of its text's first."""
+    def learn_words(self, before: np.ndarray, words: np.ndarray, places: np.ndarray, classes: np.ndarray) -> None:
+        """One step for the words within their classes: tell the true ones from others drawn
+        from the same class by their counts."""
+        vocab, net, own = self.vocab, self.net, self.net.own
+        at = np.flatnonzero(vocab.class_weights[classes] > 0)
+        if not len(at):
+            return
+        at = at[np.argsort(classes[at], kind="stable")]
+        before, words, places, classes = before[at], words[at], places[at], classes[at]
+        predicted = net.predicted(before, words)
+        slot = (np.arange(len(at)) - np.searchsorted(classes, classes)) % BLOCK
+        block = np.cumsum(slot == 0) - 1
+        kinds = classes[slot == 0][:, None]
+        # Empty slots hold zeros, which add nothing to any step.
+        held = np.zeros((len(kinds), BLOCK, SIZE), np.float32)
+        held[block, slot] = predicted
+        points = self.random.random((len(kinds), BLOCK_NOISE)) * vocab.class_weights[kinds]
+        found = np.searchsorted(vocab.summed, vocab.summed[vocab.starts[kinds]] + points, "right") - 1
+        drawn = np.where(points < vocab.known_weights[kinds], np.append(vocab.members, -1)[np.minimum(found, len(vocab.members))], -1)
+        true, false = own[places], own[drawn]
+        down = -1 / (1 + BLOCK_NOISE * np.exp(-(false @ held.transpose(0, 2, 1))))
+        up = 1 / (1 + np.exp((predicted * true).sum(axis=1)) / BLOCK_NOISE)
+        slope = up[:, None] * true + (down.transpose(0, 2, 1) @ false)[block, slot]
+        steps = np.concatenate([up[:, None] * predicted, (down @ held).reshape(-1, SIZE)])
+        self.own.add(np.append(places, drawn), steps)
+        self.near.add(words.T.ravel(), np.concatenate([slope @ m.T for m in net.maps]))
+
+
+def _contexts(classes: np.ndarray, starts: np.ndarray, end: int = END_CLASS) -> np.ndarray:
+    """The classes (or places) of the ``CONTEXT`` tokens before each token, ends standing before
+    a text. ``starts`` has for each token the position of its text's first."""
     at = np.arange(len(classes))[:, None] - np.arange(1, CONTEXT + 1)
-    return np.where(at >= starts[:, None], classes[np.maximum(at, 0)], END_CLASS)
+    return np.where(at >= starts[:, None], classes[np.maximum(at, 0)], end)
 
 
 def _groups(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
@@ -241,61 +338,80 @@ def _flat(texts: Iterable[bytes | None]) -> tuple[list[bytes], np.ndarray, np.nd
     return [word for own in words for word in own], np.cumsum(sizes) - sizes, sizes
 
 
+def _rows(values: np.ndarray) -> np.ndarray:
+    """The values in rows of ``SIZE``, the last filled up with zeros."""
+    return np.append(values, np.zeros(-len(values) % SIZE, values.dtype)).reshape(-1, SIZE)
+
+
 def fit(texts: DataFrame, vocab: Vocabulary) -> Network:
     """A network trained on all ``texts`` (``text``)."""
     context = texts.sparkSession.sparkContext
     shared = context.broadcast(vocab)
-    network = Network.new(vocab.class_counts)
+    network = Network.new(vocab.class_counts, len(vocab.counts))
     texts = texts.select(F.col("text").cast("binary").alias("text"))
+    names = [f"v{i}" for i in range(SIZE)]
     for number in range(PASSES):
-        start = context.broadcast(network.values)
+        start = context.broadcast((network.values, network.near, network.own))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = shared.value.class_counts
-            own = Trainer(Network(len(counts), start.value.copy()), counts, number)
-            learned = 0
+            vocab = shared.value
+            own = Trainer(Network(len(vocab.class_counts), *(part.copy() for part in start.value)), vocab, number)
+            end, learned = vocab.place.get(END, -1), 0
             for batch in batches:
                 for texts in _groups(batch["text"].to_pylist()):
                     words, first, sizes = _flat(texts)
-                    _, classes = shared.value.classes_of(words)
-                    before = _contexts(classes, np.repeat(first, sizes))
+                    places, classes = vocab.classes_of(words)
+                    starts = np.repeat(first, sizes)
+                    before, near = _contexts(classes, starts), _contexts(places, starts, end)
                     order = own.random.permutation(len(classes))
                     for at in range(0, len(order), BATCH):
-                        own.learn(before[order[at : at + BATCH]], classes[order[at : at + BATCH]])
+                        step = order[at : at + BATCH]
+                        own.learn(before[step], near[step], classes[step])
+                    for at in range(0, len(order), WORD_BATCH):
+                        step = order[at : at + WORD_BATCH]
+                        own.learn_words(before[step], near[step], places[step], classes[step])
                     learned += len(classes)
             if learned:
-                values = own.net.values.astype(np.float64) * learned
+                values = _rows(own.net.values)
+                uses = np.concatenate([np.full(len(values), learned), own.near.uses, own.own.uses])
+                changed = np.flatnonzero(uses)
+                values = np.concatenate([values, own.net.near, own.net.own])[changed]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), learned))], ["place", "value", "n"]
+                    [pa.array(changed), pa.array(uses[changed]), *(pa.array(column) for column in values.T.copy())], ["place", "n", *names]
                 )
 
-        fitted = texts.mapInArrow(train, "place long, value double, n long")
-        rows = fitted.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toArrow().sort_by("place")
-        if len(rows):
-            network = Network(network.n, rows["value"].to_numpy())
+        fitted = texts.mapInArrow(train, ", ".join(["place long", "n long", *(f"{name} float" for name in names)]))
+        means = [(F.sum(F.col(name) * F.col("n").cast("double")) / F.sum("n")).cast("float").alias(name) for name in names]
+        rows = fitted.groupBy("place").agg(*means).toArrow()
+        values = _rows(network.values)
+        parts = np.concatenate([values, network.near, network.own])
+        parts[rows["place"].to_numpy()] = np.column_stack([rows[name].to_numpy() for name in names])
+        values, near, own = np.split(parts, [len(values), len(values) + len(network.near)])
+        network = Network(network.n, values.ravel()[: len(network.values)], near, own)
     return network
 
 
 def score(docs: DataFrame, vocab: Vocabulary, rare: DataFrame, network: Network) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) of every document."""
     context = docs.sparkSession.sparkContext
-    shared, values = context.broadcast(vocab), context.broadcast(network.values)
+    shared, values = context.broadcast(vocab), context.broadcast((network.values, network.near, network.own))
     kind = "struct<n_tokens:long,n_known:long,logs:double,score:double,rare:array<binary>>"
 
     @F.arrow_udf(kind)
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab, net = shared.value, Network(len(shared.value.class_counts), values.value)
+        vocab, net = shared.value, Network(len(shared.value.class_counts), *values.value)
         shares = np.log10(np.append(vocab.counts, 0) + 1.0)
-        with np.errstate(divide="ignore"):
-            weights = np.where(vocab.class_weights > 0, np.log10(vocab.class_weights), 0)
+        end = vocab.place.get(END, -1)
         for batch in batches:
             found = []
             for texts in _groups(batch.to_pylist()):
                 words, first, sizes = _flat(texts)
                 places, classes = vocab.classes_of(words)
                 logs = np.where(places < 0, 0, shares[places])
-                inside = np.where(vocab.class_weights[classes] > 0, logs - weights[classes], 0)
-                scores = net.log_probabilities(_contexts(classes, np.repeat(first, sizes)), classes) / np.log(10) + inside
+                starts = np.repeat(first, sizes)
+                predicted = net.predicted(_contexts(classes, starts), _contexts(places, starts, end))
+                found_logs = net.class_logs(predicted, classes) + net.share_logs(predicted, places, classes, vocab)
+                scores = found_logs / np.log(10) + logs
                 unknown = np.flatnonzero(places < 0)
                 n_unknown = np.diff(np.searchsorted(unknown, np.append(first, len(words))))
                 rare = pa.ListArray.from_arrays(

@@ -254,6 +254,28 @@ def test_training_goes_on_from_the_averaged_network(spark, monkeypatch):
     assert whole > total() + 100
 
 
+def test_words_of_one_class_depend_on_their_context(spark):
+    random.seed(6)
+    pairs = [("red", "xating"), ("blue", "yating")] * 200
+    rows = [(i, " ".join(f"{a} {b}" for a, b in random.choices(pairs, k=20)), None, None) for i in range(8000)]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neural_lm, "WORD_CLASSES", 2)
+        vocab, rare = neural_lm.vocabulary(neural_lm.word_counts(docs.selectExpr("concat(text, ' red blue') AS text")).cache())
+    places, classes = vocab.classes_of([b"xating", b"yating"])
+    assert classes[0] == classes[1]
+    network = neural_lm.fit(docs, vocab)
+    texts = ["red xating", "red yating", "blue xating", "blue yating"]
+    asked = spark.createDataFrame([(i, text, None, None) for i, text in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["score"] for r in neural_lm.score(asked, vocab, rare, network).collect()}
+    assert found[0] + found[3] > found[1] + found[2] + 0.1
+    # The shares of all words of a class, and of words never seen, sum to one.
+    predicted = np.tile(network.predicted(np.array([[3, 2, 4, 1]])), (2, 1))
+    shares = np.exp(network.share_logs(predicted, places, classes, vocab)) * (vocab.counts[places] + 1)
+    unseen = np.exp(network.share_logs(predicted[:1], np.array([-1]), classes[:1], vocab))
+    assert shares.sum() + unseen.sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_secrets(spark):
     random.seed(3)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
