@@ -5,20 +5,22 @@ normalised form: A-Z in lower case, every run of ASCII characters other than let
 digits as one space. Each document is normalised the same way and scanned once; the
 matches' offsets are mapped back to its words and to its original text.
 
-The benchmark is a reference set that does not grow with the corpus. Its texts go to every
-task, so more than ``MOST_BYTES`` of them are refused with an error. An automaton takes
-about 500 bytes a byte of text; where the benchmark exceeds ``AUTOMATON_BYTES``, a task uses
-several automata in turn on each batch of documents, so its memory stays bounded.
+The benchmark's texts go to every task, in parts of ``PART_BYTES``. An automaton takes about
+500 bytes a byte of text; where the benchmark exceeds ``AUTOMATON_BYTES``, a task uses several
+automata in turn on each batch of documents. It holds one part and one automaton at a time, so
+its memory stays bounded however large the benchmark is. Longer items are cut into pieces that
+overlap, so that no window is lost.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from orderlens.llm.text import benchmark, documents
 
 WINDOW_WORDS = 10
 AUTOMATON_BYTES = 256 << 10
-MOST_BYTES = 64 << 20
+PART_BYTES = 64 << 20
 
 # ASCII letters and digits in lower case, other ASCII characters as a space. Bytes from 128
 # on belong to characters outside ASCII, which are all part of words.
@@ -122,26 +124,63 @@ def _blocks(items: list[Item], size: int) -> list[list[Item]]:
     return blocks
 
 
-def passages_in(text: Column, items: DataFrame, width: int = WINDOW_WORDS, block_bytes: int = AUTOMATON_BYTES) -> Column:
+def _pieces(item: Item, size: int, width: int) -> Iterator[Item]:
+    """The item, or pieces of about ``size`` bytes that together have the same windows."""
+    name, text = item
+    if len(text or b"") <= size:
+        yield item
+        return
+    words = _words(text)
+    first = held = 0
+    for i in range(max(1, len(words) - width + 1) if words else 0):
+        held += len(words[i]) + 1
+        if held >= size:
+            yield name, b" ".join(words[first : i + width])
+            first, held = i + 1, 0
+    if held:
+        yield name, b" ".join(words[first:])
+
+
+def _parts(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
+    """The items in lists of about ``size`` bytes, at least one list."""
+    part: list[Item] = []
+    held = done = 0
+    for item in items:
+        part.append(item)
+        held += len(item[1] or b"")
+        if held >= size:
+            yield part
+            part, held, done = [], 0, done + 1
+    if part or not done:
+        yield part
+
+
+def _read(part: Broadcast) -> list[list[Item]]:
+    """The part's value, which ``part`` itself would keep in memory beside the others'."""
+    path = getattr(part, "_path", None)
+    return part.load_from_path(path) if path else part.value
+
+
+def passages_in(
+    text: Column, items: DataFrame, width: int = WINDOW_WORDS, block_bytes: int = AUTOMATON_BYTES, part_bytes: int = PART_BYTES
+) -> Column:
     """A struct column with what :meth:`ScannedText.found` tells of ``text``: ``n_words``,
     ``n_hit``, ``items`` (ids as strings, sorted) and ``spans``.
 
     ``items`` has ``item_id`` and ``text``. Null texts have no words. An item without an
     id marks words but is not listed; rows that share an id count as one item."""
-    spark = items.sparkSession
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text, over {MOST_BYTES}; scan for parts of it in turn")
-    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).collect()
-    shared = spark.sparkContext.broadcast(_blocks([(r[0], None if r[1] is None else bytes(r[1])) for r in rows], block_bytes))
+    context = items.sparkSession.sparkContext
+    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator()
+    pieces = (piece for r in rows for piece in _pieces((r[0], None if r[1] is None else bytes(r[1])), block_bytes, width))
+    parts = [context.broadcast(_blocks(part, block_bytes)) for part in _parts(pieces, part_bytes)]
 
     @F.arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        blocks = shared.value
+        blocks = _read(parts[0]) if len(parts) == 1 else []
         only = automaton(blocks[0], width) if len(blocks) == 1 else None
         for texts in batches:
             scanned = [ScannedText(t) for t in texts.to_pylist()]
-            for block in blocks:
+            for block in blocks or (block for part in parts for block in _read(part)):
                 windows = only or automaton(block, width)
                 for one in scanned:
                     one.scan(windows)

@@ -173,6 +173,18 @@ def test_benchmark_passages(items):
     assert short.found()["n_hit"] == 0
 
 
+def test_a_large_benchmark_is_scanned_in_parts(spark, odd):
+    texts = [(1, GERMAN), (2, None), (3, ENGLISH), (None, "x"), (4, f"{ENGLISH} {GERMAN} {ENGLISH}"), (5, "")]
+    items = spark.createDataFrame(texts, "item_id long, text string")
+
+    def found(**sizes: int) -> list[str]:
+        return sorted(str(tuple(r)) for r in odd.select("doc_id", decontamination.passages_in(F.col("text"), items, **sizes)).collect())
+
+    whole = found()
+    assert any("'4'" in row for row in whole)
+    assert found(block_bytes=60, part_bytes=100) == found(part_bytes=1) == whole
+
+
 def test_token_counts_and_cache(spark, odd, tmp_path):
     from tokenizers import Tokenizer
 
