@@ -3,9 +3,10 @@
 Three patterns give the base findings: values assigned to names such as ``password``, access
 key ids, and long hexadecimal strings. Beyond these, long unbroken strings are tested for
 randomness if they mix digits with letters, and have both cases where they hold other characters.
-Their encoding (hexadecimal, base 32, 36 or 64) follows from the characters they use. Three tests compare it with a uniform draw from that alphabet: chi-squared for the
-characters' frequencies, runs above and below the alphabet's middle, and the correlation of
-neighbouring characters. Together they give one p-value, small for words, names and numbering.
+Their encoding (hexadecimal, base 32, 36 or 64) follows from the characters they use. Three
+tests compare them with a uniform draw from that alphabet: chi-squared for the characters'
+frequencies, runs above and below the alphabet's middle, and the correlation of neighbouring
+characters. Together they give one p-value, small for words, names and numbering.
 
 Thousands of true secrets would lose some to chance at a fixed p-value, and short strings
 leave less evidence than long ones. The Benjamini-Hochberg rule therefore sets the threshold
