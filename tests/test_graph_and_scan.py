@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import tempfile
 
 import pytest
 
@@ -10,8 +12,17 @@ from orderlens.operators.graph import connected_components
 from orderlens.operators.quality_sql import CLEAN_ORDERS_SQL
 from orderlens.operators.scan import prefix_aggregate, rank_by
 from orderlens.plans import reports
+from orderlens.sources import tables
 from tests.helpers import duck
 
+SCANNING = (
+    reports.running_revenue_by_month,
+    reports.customer_rfm_segments,
+    reports.revenue_concentration,
+    reports.product_monthly_rank,
+    reports.delivery_delays,
+)
+
 
 def union_find_components(edges):
     parent = {}
@@ -103,3 +114,27 @@ def test_rank_by_shares_lowest_rank_on_ties(spark):
     for i, v in enumerate(values):
         assert up[i] == 1 + sum(1 for w in values if w < v)
         assert down[i] == 1 + sum(1 for w in values if w > v)
+
+
+@pytest.mark.parametrize("how", ["sum", "min"])
+def test_prefix_aggregate_of_no_rows_and_of_one_key(spark, how):
+    df = spark.createDataFrame([(4, 2.0)], "k long, v double")
+    assert prefix_aggregate(df.limit(0), "k", "v", how).count() == 0
+    for buckets in (1, 8):
+        assert prefix_aggregate(df, "k", "v", how, buckets=buckets).first()["prefix"] == 2.0
+
+
+@pytest.mark.parametrize("partitions", ["1", "8"])
+def test_reports_over_an_empty_table(spark, scratch, small_dir, partitions):
+    folder = tempfile.mkdtemp(dir=scratch)
+    for name in ("order_rows", "order_exports", "customer_regions"):
+        tables.read_table(spark, small_dir, name).limit(0).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for report in SCANNING:
+            assert report(spark, folder).count() == 0, report.__name__
+            if partitions == "1":
+                assert report(spark, small_dir).count() > 0, report.__name__
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
