@@ -112,28 +112,31 @@ def drop_reason() -> Column:
     return expr
 
 
-def annotate(raw: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+def annotate(raw: DataFrame, further: Sequence[str] = (), date_formats: Sequence[str] = ()) -> DataFrame:
     """Raw lines plus rule flags (one boolean column per rule), parsed values
     (``_date``, ``_quantity_number``, ``_quantity``, ``_unit_price``) and ``drop_reason``.
     Lines are duplicates when they are equal in the eight text fields and in the
-    ``further`` columns."""
-    return add_rule_columns(with_first_copy(raw, further))
+    ``further`` columns. A date that is not in the usual form is read by the first of
+    ``date_formats`` that fits its whole text."""
+    return add_rule_columns(with_first_copy(raw, further), date_formats)
 
 
 def reread_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Annotate lines that were dropped for their date once more, with the date read by the
     first of ``formats`` that fits its whole text. They have passed the steps before."""
-    df = add_rule_columns(lines.withColumn("_first_row_no", F.lit(None).cast("long")))
-    return df.withColumn("_date", T.parse_date_formats("date", formats)).withColumn("drop_reason", drop_reason())
+    return add_rule_columns(lines.withColumn("_first_row_no", F.lit(None).cast("long")), formats)
 
 
-def add_rule_columns(df: DataFrame) -> DataFrame:
+def add_rule_columns(df: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Rule flags, parsed values and drop reason for lines that already carry
     ``_first_row_no`` (the row number of their first copy, null when unique)."""
+    date = T.parse_order_date("date")
+    if date_formats:
+        date = F.coalesce(date, T.parse_date_formats("date", date_formats))
     df = df.withColumns(_rule_columns())
     df = df.withColumns(
         {
-            "_date": T.parse_order_date("date"),
+            "_date": date,
             "_quantity_number": T.to_number("quantity"),
             "_quantity": T.to_whole("quantity"),
             "_unit_price": T.to_number("unit_price"),

@@ -65,13 +65,20 @@ def report_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def run_job(
-    spark: SparkSession, raw: DataFrame, location: str, inputs: list[str] | None = None, on_cast_error: str = "drop"
+    spark: SparkSession,
+    raw: DataFrame,
+    location: str,
+    inputs: list[str] | None = None,
+    on_cast_error: str = "drop",
+    date_formats: Sequence[str] = (),
 ) -> RunSummary:
     """Run the whole job over ``raw`` (row_no, export_id and the eight text fields) and
     publish under ``location``. Fails before writing anything when a required field is
     missing; a failed validation does not stop the run, and neither does a value that does
     not cast, unless ``on_cast_error`` is ``fail``. Further columns tell lines apart when
-    duplicates are sought, and reach the clean and the rejected table.
+    duplicates are sought, and reach the clean and the rejected table. Dates are read as
+    ``yyyy-MM-dd``, with or without a time, or else by the first of ``date_formats`` (Spark
+    datetime patterns) that fits.
 
     The annotated lines are persisted; the write of ``clean_orders`` fills that cache
     and observes every count of the run on the way, so the counts cost no pass of
@@ -79,7 +86,7 @@ def run_job(
     tables.check_required_columns(raw)
     W.check_no_overlap(location, inputs or [])
     further = Q.further_columns(raw)
-    annotated = Q.annotate(raw, further).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = Q.annotate(raw, further, date_formats).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         observation = Observation("run_counts")
         observed = annotated.observe(observation, *count_columns())
@@ -105,15 +112,26 @@ def run_job(
     )
 
 
-def run_csv_job(spark: SparkSession, paths: str | list[str], location: str, on_cast_error: str = "drop") -> RunSummary:
-    """The whole job over headered CSV files (see ``sources.csv_files``)."""
+def run_csv_job(
+    spark: SparkSession,
+    paths: str | list[str],
+    location: str,
+    on_cast_error: str = "drop",
+    date_formats: Sequence[str] = (),
+) -> RunSummary:
+    """The whole job over CSV files with one common header (see ``sources.csv_files``)."""
     raw = csv_files.read_order_csv(spark, paths)
     inputs = [paths] if isinstance(paths, str) else list(paths)
-    return run_job(spark, raw, location, inputs, on_cast_error)
+    return run_job(spark, raw, location, inputs, on_cast_error, date_formats)
 
 
 def run_files_job(
-    spark: SparkSession, paths: str | list[str], location: str, further: Sequence[str] = (), on_cast_error: str = "drop"
+    spark: SparkSession,
+    paths: str | list[str],
+    location: str,
+    further: Sequence[str] = (),
+    on_cast_error: str = "drop",
+    date_formats: Sequence[str] = (),
 ) -> RunSummary:
     """The whole job over CSV files that each have a header of their own. Files that can't be
     read are left out and listed with the reason in the table ``rejected_files``; the run's
@@ -122,7 +140,7 @@ def run_files_job(
     W.check_no_overlap(location, inputs)
     parsed = csv_files.read_order_files(spark, paths, further)
     W.publish_table(parsed.files.filter("NOT accepted"), location, "rejected_files")
-    summary = run_job(spark, parsed.rows, location, inputs, on_cast_error)
+    summary = run_job(spark, parsed.rows, location, inputs, on_cast_error, date_formats)
     W.publish_table(summary_frame(spark, summary), location, "run_summary")
     return summary
 

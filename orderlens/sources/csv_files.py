@@ -9,7 +9,8 @@ splits of one file in offset order) and ``export_id`` identifies the file by a 6
 hash of its path. Among several files, the first copy of a repeated line is the one
 with the lower ``row_no``, which follows the order in which Spark packs the files into
 tasks. A quoted field may hold line breaks, so a file is read by one task; files are read
-in parallel. A line with more fields than the header stops the read with an error.
+in parallel. Files that differ in their header or have a line that is too long stop the read with
+an error; :func:`read_order_files` reads files with headers of their own.
 """
 
 from __future__ import annotations
@@ -28,27 +29,32 @@ from orderlens.sources.partner_csv import ParsedExports
 from orderlens.sources.tables import check_required_columns
 
 _TOO_MANY = "_field_after_the_last"
+_MISFIT = "_record_of_another_width"
+_FORMAT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def read_csv_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The files' columns as text, with stripped header names. Columns of the same name are
-    told apart by position, as Spark's reader does."""
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("columnPruning", False)
-        .option("mode", "PERMISSIVE")
+    """The files' columns as text, with stripped header names.
+
+    Every file must have the same header as the first one, apart from case: a file with other
+    columns, or with the same ones in another order, stops the read with an error that names
+    it. So does a line with more fields than the header. A header that holds a name twice is
+    refused as well."""
+    reader = spark.read.options(
+        **_FORMAT, header=True, inferSchema=False, multiLine=True, columnPruning=False, enforceSchema=False,
+        columnNameOfCorruptRecord=_MISFIT,
     )
-    names = reader.csv(paths).columns
-    # One column more than the header has shows lines that are too long.
-    fields = [*(StructField(name, StringType()) for name in names), StructField(_TOO_MANY, StringType())]
-    df = reader.schema(StructType(fields)).csv(paths)
-    message = F.concat(F.lit("a line has more fields than the header in "), F.input_file_name(), F.lit(": "), F.concat_ws(",", *names))
-    fits = F.when(F.col(_TOO_MANY).isNull(), True).otherwise(F.raise_error(message).cast("boolean"))
-    return df.filter(fits).drop(_TOO_MANY).toDF(*[T.strip_name(c) for c in names])
+    fields = [StructField(name, StringType()) for name in reader.csv(paths).columns]
+    df = reader.schema(StructType([*fields, StructField(_MISFIT, StringType())])).csv(paths)
+    # Records that are too short or too long come with their text. One column more than the
+    # header has shows which are too long.
+    wider = StructType([*fields, StructField(_TOO_MANY, StringType())])
+    too_long = F.from_csv(_MISFIT, wider.toDDL(), _FORMAT)[_TOO_MANY].isNotNull()
+    # The message names a proper column as well: Spark refuses to read misfits alone, as a count would.
+    first = F.concat(F.lit("it starts with "), F.col(f"`{fields[0].name}`"))
+    message = F.concat_ws(": ", F.lit("a line has more fields than the header in"), F.input_file_name(), first, _MISFIT)
+    fits = F.when(F.col(_MISFIT).isNull() | ~too_long, True).otherwise(F.raise_error(message).cast("boolean"))
+    return df.filter(fits).drop(_MISFIT).toDF(*[T.strip_name(f.name) for f in fields])
 
 
 def read_order_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -55,6 +55,53 @@ def test_missing_columns_are_named(spark, scratch):
     assert "customer_id" in str(err.value) and "status" in str(err.value)
 
 
+def test_files_with_another_column_order_are_refused_by_name(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    header = ",".join(REQUIRED_COLUMNS)
+    line = "ORD-1,CUST-1,2024-01-05,{},{},2,3.50,completed\n"
+    _write(folder, "a.csv", f"{header}\n" + line.format("ink", "office"))
+    _write(folder, "b.csv", f"{header}\n" + line.format("mug", "kitchen"))
+    both = csv_files.read_order_csv(spark, os.path.join(folder, "*.csv"))
+    assert {(r["product"], r["category"]) for r in both.collect()} == {("ink", "office"), ("mug", "kitchen")}
+    swapped = header.replace("product,category", "category,product")
+    path = _write(folder, "swapped.csv", f"{swapped}\n" + line.format("office", "ink"))
+    with pytest.raises(Exception, match="swapped.csv"):
+        csv_files.read_order_csv(spark, os.path.join(folder, "*.csv")).collect()
+    alone = csv_files.read_order_csv(spark, path).first()
+    assert (alone["product"], alone["category"]) == ("ink", "office")
+    # Files with headers of their own are read together by the other reader.
+    rows = csv_files.read_order_files(spark, os.path.join(folder, "*.csv")).rows.collect()
+    assert sorted(r["product"] for r in rows) == ["ink", "ink", "mug"]
+
+
+def test_short_lines_are_read_and_long_ones_are_refused(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    header = ",".join(REQUIRED_COLUMNS)
+    path = _write(folder, "short.csv", f'{header}\nORD-1,CUST-1,2024-01-05,"two\nlines, ""quoted"""\n')
+    row = csv_files.read_order_csv(spark, path).first()
+    assert (row["product"], row["category"]) == ('two\nlines, "quoted"', None)
+    path = _write(folder, "long.csv", f'{header}\nORD-1,CUST-1,2024-01-05,"a\nb",c,1,2,completed,more\n')
+    with pytest.raises(Exception, match="more fields than the header in: .*long.csv"):
+        csv_files.read_order_csv(spark, path).collect()
+
+
+def test_dates_in_several_formats_are_cleaned_in_one_run(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    dates = ["2024-01-05", "03/04/2024", "25/12/2024", "31/31/2024", "3/4/2024", " 03/04/2024", "2024-02-30"]
+    lines = "".join(f"ORD-{i},CUST-1,{d},mug,kitchen,1,2,completed\n" for i, d in enumerate(dates))
+    path = _write(folder, "orders.csv", ",".join(REQUIRED_COLUMNS) + "\n" + lines)
+    for formats, expected in [
+        ((), {"ORD-0": "2024-01-05"}),
+        (("MM/dd/yyyy",), {"ORD-0": "2024-01-05", "ORD-1": "2024-03-04"}),
+        (("MM/dd/yyyy", "dd/MM/yyyy"), {"ORD-0": "2024-01-05", "ORD-1": "2024-03-04", "ORD-2": "2024-12-25"}),
+    ]:
+        location = os.path.join(folder, f"published{len(formats)}")
+        summary = etl.run_csv_job(spark, path, location, date_formats=formats)
+        clean = spark.read.parquet(os.path.join(location, "clean_orders")).collect()
+        assert {r["order_id"]: str(r["date"].date()) for r in clean} == expected
+        assert summary.rows_dropped == len(dates) - len(expected)
+
+
 def test_round_trip_through_csv_cleans_the_same(spark, scratch, small_dir):
     raw = pd.read_parquet(os.path.join(small_dir, "order_rows.parquet")).sort_values("row_no")
     raw = raw[~raw[list(REQUIRED_COLUMNS)].apply(lambda c: c.str.contains("\n|\r", na=False)).any(axis=1)]
