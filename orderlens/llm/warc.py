@@ -33,7 +33,7 @@ _FIELDS = ["warc_type", "record_id", "refers_to", "target_uri", "warc_date", "so
 # A head need not be closed: it ends before the first text or element that cannot stand in one.
 _HEAD = (
     r"<head\b[^>]*>(?:\s+|<!--.*?(?:-->|\Z)|<(script|style|template|noscript|noframes)\b.*?(?:</\2\s*>|\Z)"
-    r"|<title\b[^>]*>(?:(?:(?!</head\b|<body\b).)*?</title\s*>|[^<]*)"
+    r"|<title\b[^>]*>(?:(?:(?!</head\b|<body\b|<title\b).)*?</title\s*>|[^<]*)"
     r"|<(?:base|basefont|bgsound|head|html|link|meta)\b[^>]*>|<[!?][^>]*>|</(?!(?:head|body|html|br)\b)[^>]*>)*+"
 )
 # Elements whose content is not shown as text, and those that end a line.
@@ -43,8 +43,11 @@ _BREAK = re.compile(
     r"|section|table|td|th|tr|ul)\b[^>]*>", re.I,
 )
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
+# A link's whole tag comes first, so that no text is searched for an address more than once.
+_LINK = re.compile(r"""<a\s(?:"[^"<]*"|'[^'<]*'|[^>])*+>""", re.I)
+_ADDRESS = re.compile(r"""\bhref\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_OPENING = re.compile(r"</?[a-zA-Z!?]")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
@@ -102,9 +105,31 @@ def _decoded(data: bytes, content_type: str) -> str:
         return data.decode("utf-8", "replace")
 
 
+def without_open_tag(markup: str) -> str:
+    """``markup`` up to a tag at its end that is never closed. Every other tag has an end, so
+    that looking for it takes no time that grows with the square of a damaged page's length."""
+    end = markup.rfind(">") + 1
+    opening = _OPENING.search(markup, end)
+    return markup[: opening.start()] if opening else markup
+
+
+def title(markup: str) -> str | None:
+    """What stands between the first title's tags, white space collapsed."""
+    opening = _TITLE.search(markup)
+    end = opening and _TITLE_END.search(markup, opening.end())
+    return " ".join(html.unescape(markup[opening.end() : end.start()]).split()) if end else None
+
+
+def links(markup: str) -> list[str]:
+    """The addresses that a page links to, in order."""
+    found = (_ADDRESS.search(tag[0]) for tag in _LINK.finditer(markup))
+    return [html.unescape(next(x for x in m.groups() if x is not None)) for m in found if m]
+
+
 def plain_text(markup: str) -> str:
     """The text that a page shows: a line for each block, white space collapsed."""
-    text = _TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", _HIDDEN.sub(" ", markup))))
+    text = _HIDDEN.sub(" ", without_open_tag(markup))
+    text = _TAG.sub("", _BREAK.sub("\n", re.sub(r"\s+", " ", text)))
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -166,9 +191,9 @@ def derive(record: bytes | None) -> list[dict]:
     if markup or content_type.lower().startswith("text/"):
         text = _decoded(data, content_type)
     if markup:
-        title = _TITLE.search(text)
-        about["title"] = " ".join(html.unescape(title[1]).split()) if title else None
-        about["links"] = [html.unescape(next(x for x in m.groups() if x is not None)) for m in _LINK.finditer(text)]
+        text = without_open_tag(text)
+        about["title"] = title(text)
+        about["links"] = links(text)
         text = plain_text(text)
     found = [_record("metadata", "application/json", source, json.dumps(about, ensure_ascii=False).encode())]
     if text is not None:
