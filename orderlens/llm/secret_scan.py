@@ -116,7 +116,8 @@ def randomness(strings: DataFrame) -> DataFrame:
         "plain": plain, "alphabet": F.get(alphabets, F.col("encoding")), "n": F.char_length("value").cast("double"),
     }).withColumn("k", F.char_length("alphabet").cast("double")).withColumn(
         "codes",
-        F.transform(F.sequence(F.lit(1), F.char_length("plain")), lambda i: F.position(F.substring("plain", i, F.lit(1)), "alphabet") - 1),
+        # Split once: looking up a character by its place would count from the start each time.
+        F.transform(F.split("plain", "", -1), lambda character: F.position(character, "alphabet") - 1),
     )
     middle = (k - 1) / 2
     squares = F.aggregate(

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -365,3 +366,28 @@ def test_derived_archive_records(spark):
 ])
 def test_text_follows_a_head_that_may_be_open(head):
     assert warc.plain_text(f"<html>{head}<p>First</p><p>Second") == "First\nSecond"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<title", "<title>", "<head><title>", "<a href='", "<script ", "<!--", "</"])
+def test_a_megabyte_of_damaged_markup_takes_seconds(piece):
+    head = b"WARC/1.0\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    for end in ("", ">"):
+        begun = time.perf_counter()
+        _, text = warc.derive(head + f"<p>Shown</p>{piece * (1_000_000 // len(piece))}{end}".encode())
+        assert text["block"].startswith(b"Shown") and time.perf_counter() - begun < 30
+
+
+def test_links_and_title():
+    page = """<title> A &amp; <b>B </title><a class=x href="/1?a=1&amp;b=2">one</a><a title=">" HREF='two'>2</a><a>no</a><a href=3>3</a><a href="4"""
+    page += "<title>other</title>"
+    assert (warc.title(page), warc.links(page)) == ("A & <b>B", ["/1?a=1&b=2", "two", "3"])
+
+
+def test_a_megabyte_without_a_break_is_tested_for_randomness_in_seconds(spark):
+    rng = random.Random(5)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    drawn = "".join(rng.choices(symbols, k=1_000_000))
+    docs = spark.createDataFrame([(1, f"x {drawn} y"), (2, "aB3" * 300_000)], "doc_id long, text string")
+    begun = time.perf_counter()
+    added = {r["doc_id"]: [tuple(f) for f in r["added"]] for r in secret_scan.find_secrets(docs).collect()}
+    assert added == {1: [(2, 3, 1_000_002)], 2: []} and time.perf_counter() - begun < 60
