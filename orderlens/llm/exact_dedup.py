@@ -6,13 +6,14 @@ in that bitmap: a text with a cell of its own cannot have a copy, so its row pas
 straight through, and only the others are shuffled and grouped by digest. False positives
 cost a shuffled row, never a wrong result.
 
-Everything is built-in Spark SQL. The bitmap takes at most ``cells / 8`` bytes (16 MB by
-default) whatever the input's size, which makes it safe to broadcast. A fuller filter only
-lets more rows into the shuffle; about eight cells per document keep it selective.
+Everything is built-in Spark SQL. The filter grows with the number of documents, eight to sixteen
+cells for each, up to ``MOST_CELLS``. Its bitmap takes an eighth as many bytes at most, so it is
+safe to broadcast. Beyond that it gets fuller, which only lets more rows into the shuffle.
 
 Texts are equal when they are identical after deleting ASCII white space; a null text
 counts as empty. Of equal texts the longest original stays (in code points), then the one
-with the smallest id, a null id being the smallest.
+with the smallest id, a null id being the smallest. Of texts that share an id and a length, which
+then differ in white space only, one stays.
 """
 
 from __future__ import annotations
@@ -23,7 +24,15 @@ from pyspark.sql import functions as F
 from orderlens.llm.text import documents
 from orderlens.session import store
 
+#: Cells of a filter whose input is not counted.
 FILTER_CELLS = 1 << 27
+#: Bounds of a filter that grows with its input; the upper one is a bitmap of 256 MB.
+LEAST_CELLS, MOST_CELLS = 1 << 20, 1 << 31
+
+
+def cells_for(rows: int) -> int:
+    """Cells of the filter for so many rows: a power of two."""
+    return min(max(LEAST_CELLS, 8 << max(rows - 1, 1).bit_length()), MOST_CELLS)
 
 
 def _without_space(text: Column) -> Column:
@@ -36,6 +45,7 @@ def _hashed(docs: DataFrame, *carried: Column) -> DataFrame:
         *carried,
         F.sha2(_without_space(F.col("text")), 256).alias("digest"),
         F.char_length(F.coalesce("text", F.lit(""))).alias("length"),
+        F.xxhash64("text").alias("spelling"),
     )
 
 
@@ -73,12 +83,12 @@ def split_by_filter(hashed: DataFrame, filter_bits: DataFrame, cells: int = FILT
     return probed.filter(~maybe).select(*columns), probed.filter(maybe).select(*columns)
 
 
-def _first(value: str) -> Column:
-    """Of a group of equal texts, the value of the row that stays."""
-    return F.min_by(value, F.struct(-F.col("length"), "doc_id"))
+def _place() -> Column:
+    """Of a group of equal texts the row with the least value stays."""
+    return F.struct((-F.col("length")).alias("length"), "doc_id", "spelling")
 
 
-def copy_groups(docs: DataFrame, cells: int = FILTER_CELLS) -> DataFrame:
+def copy_groups(docs: DataFrame, cells: int | None = None) -> DataFrame:
     """One row per document (``doc_id``, ``text``): ``keep_id`` is the document that stays
     of its group of equal texts, ``group_size`` the group's rows, ``kept`` whether this one
     stays, ``text_sha256`` the digest of the text without white space.
@@ -86,31 +96,33 @@ def copy_groups(docs: DataFrame, cells: int = FILTER_CELLS) -> DataFrame:
     Rows that repeat both id and text are one document listed twice: all are marked alike.
     """
     hashed = store(_hashed(docs, F.col("doc_id")))
+    cells = cells or cells_for(hashed.count())
     single, maybe = split_by_filter(hashed, repeated_cells(hashed, cells), cells)
-    groups = maybe.groupBy("digest").agg(_first("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = maybe.groupBy("digest").agg(F.min(_place()).alias("first"), F.count(F.lit(1)).alias("group_size"))
     # Stored, so that the join can split the rows of a group that many documents share.
     groups = store(groups)
     grouped = maybe.join(groups, "digest")
-    alone = single.select("*", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    alone = single.select("*", _place().alias("first"), F.lit(1).cast("long").alias("group_size"))
     return grouped.unionByName(alone).select(
         "doc_id",
-        "keep_id",
+        F.col("first.doc_id").alias("keep_id"),
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (_place() == F.col("first")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 
 
-def without_copies(docs: DataFrame, cells: int = FILTER_CELLS) -> DataFrame:
+def without_copies(docs: DataFrame, cells: int | None = None) -> DataFrame:
     """``docs`` with one row for each distinct text, all its columns unchanged.
 
     Rows whose text cannot have a copy are not shuffled. The others are reduced to one row
     per digest on the map side first, so a text held by a third of all rows stays cheap.
     """
+    cells = cells or cells_for(docs.count())
     filter_bits = store(repeated_cells(_hashed(docs), cells))
     rows = _hashed(docs, F.struct("*").alias("row"), F.col("doc_id"))
     single, maybe = split_by_filter(rows, filter_bits, cells)
-    first = maybe.groupBy("digest").agg(_first("row").alias("row"))
+    first = maybe.groupBy("digest").agg(F.min_by("row", _place()).alias("row"))
     return single.select("row.*").unionByName(first.select("row.*"))
 
 

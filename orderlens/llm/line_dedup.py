@@ -15,8 +15,9 @@ of bounded size tells which halves occur in different lines.
 The earliest line is the one in the document with the smallest id, then the uppermost. A
 line goes if an earlier one equals it, or is within one edit and both have ``NEAR_CHARS``
 characters or more (in shorter ones, one edit is a large part). Lines of white space stay.
-Texts are split at line feeds. A null text has no lines. Rows that repeat an id count as one
-document, so their lines don't count as repeats of each other.
+Texts are split at line feeds. A null text has no lines. Rows that repeat both id and text count
+as one document, so their lines don't count as repeats of each other. Different texts are
+documents of their own, also if they share an id or have none.
 """
 
 from __future__ import annotations
@@ -52,10 +53,11 @@ def deletion_keys(line: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(at, line) for each line with more than white space; ``at`` is its document's id and
-    its number in it, from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("doc_id", "line_no").alias("at"), "line")
+    """(at, line) for each line with more than white space; ``at`` is its document's id and a hash
+    of the text, and the line's number in it, from 0."""
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    place = F.struct("doc_id", "text_hash", "line_no").alias("at")
+    return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(place, "line")
 
 
 def _half_keys() -> Column:
@@ -116,8 +118,8 @@ def near_lines(lines: DataFrame, cells: int = FILTER_CELLS) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, first_doc_id, first_line_no) for each line that goes, with the place
-    of the earliest line that it repeats."""
+    """(doc_id, text_hash, line_no, first_doc_id, first_line_no) for each line that goes, with the
+    place of the earliest line that it repeats."""
     lines = lines_of(docs)
     near = near_lines(lines)
     places = lines.select("at", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check"))
@@ -128,7 +130,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Stored, so that the join can split the places of a line that many documents share.
     found = places.join(store(earlier), ["hash", "check"]).filter("earlier < at")
     return found.select(
-        "at.doc_id", "at.line_no", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line_no").alias("first_line_no")
+        "at.doc_id", "at.text_hash", "at.line_no", F.col("earlier.doc_id").alias("first_doc_id"), F.col("earlier.line_no").alias("first_line_no")
     )
 
 
@@ -145,8 +147,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             kept.append(text)
         return pa.array(kept, pa.string())
 
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
-    joined = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id").eqNullSafe(F.col("_id")), "left")
+    document = (F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    gone = repeated_lines(docs).groupBy(*document).agg(F.collect_set("line_no").alias("_gone"))
+    own = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_hash"))
+    joined = docs.select(F.struct("*").alias("row")).join(gone, own, "left")
     text = cut("row.text", "_gone")
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 

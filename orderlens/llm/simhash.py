@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import documents
@@ -207,11 +207,18 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
 
 def without_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with the document of the smallest id of each component, all columns unchanged.
-    Documents without an id stay."""
-    found = near_duplicates(docs, width, max_bits)
+
+    Texts that share an id are told apart, and one without an id stays only if its component has
+    no other. Rows that repeat both id and text stay or go together."""
+
+    def named(doc_id: str, text: str) -> Column:
+        own = F.col(doc_id)
+        return F.struct(own.isNull().alias("unknown"), own.alias("id"), F.xxhash64(text).alias("hash"))
+
+    found = near_duplicates(docs.select(named("doc_id", "text").alias("doc_id"), "text"), width, max_bits)
     gone = store(found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct())
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(gone, F.col("row.doc_id") == F.col("_gone"), "left_anti").select("row.*")
+    return rows.join(gone, named("row.doc_id", "row.text") == F.col("_gone"), "left_anti").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_exact_copies(odd):
         for text, group in groups.items() for *_, doc_id in group
     )
     # A filter of 64 cells lets nearly every row through; the result is the same.
-    for cells in (exact_dedup.FILTER_CELLS, 64):
+    for cells in (None, exact_dedup.FILTER_CELLS, 64):
         rows = exact_dedup.copy_groups(odd, cells).collect()
         assert sorted((str(r["doc_id"]), str(r["keep_id"]), r["group_size"], r["text_sha256"]) for r in rows) == expected
         assert all(r["kept"] == (r["doc_id"] == r["keep_id"]) for r in rows)
@@ -391,3 +391,26 @@ def test_a_megabyte_without_a_break_is_tested_for_randomness_in_seconds(spark):
     begun = time.perf_counter()
     added = {r["doc_id"]: [tuple(f) for f in r["added"]] for r in secret_scan.find_secrets(docs).collect()}
     assert added == {1: [(2, 3, 1_000_002)], 2: []} and time.perf_counter() - begun < 60
+
+
+def test_no_text_is_lost_to_a_shared_or_missing_id(spark):
+    rows = [
+        (1, "one text about the sea and its many islands\nshared line of some length"), (1, "another text, on trains and their timetables"),
+        (1, "another  text, on trains and their timetables"), (None, "a third text without an id of its own\nshared line of some length"),
+        (None, "the fourth one, which has no id either"), (2, "the fourth one, which has no id either"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    distinct = {re.sub(r"\s", "", text) for _, text in rows}
+    groups = [r for r in exact_dedup.copy_groups(docs).collect() if r["kept"]]
+    assert len(groups) == len({r["text_sha256"] for r in groups}) == len(distinct)
+    kept = [r["text"] for r in simhash.without_near_copies(docs).collect()]
+    assert {re.sub(r"\s", "", text) for text in kept} == distinct
+    assert [r["doc_id"] for r in simhash.without_near_copies(docs).filter("text like 'the fourth%'").collect()] == [2]
+    lines = [line for r in line_dedup.without_repeated_lines(docs).collect() for line in r["text"].split("\n") if line]
+    assert {re.sub(r"\s", "", line) for line in lines} == {re.sub(r"\s", "", line) for _, text in rows for line in text.split("\n")}
+    assert len(lines) == 5
+
+
+def test_filter_grows_with_its_input():
+    sizes = [exact_dedup.cells_for(n) for n in (0, 1, 10**6, 10**8, 10**12)]
+    assert sizes == [1 << 20, 1 << 20, 1 << 23, 1 << 30, 1 << 31]
