@@ -43,15 +43,15 @@ def is_missing_token(c: Column | str) -> Column:
     return F.coalesce(_col(c).isin(*MISSING_TOKENS), F.lit(False))
 
 
-def missing_to_null(c: Column | str) -> Column:
-    """The value itself, or null when it is null or a missing-value token."""
+def missing_to_null(c: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The value itself, or null when it is null or one of the missing-value ``tokens``."""
     c = _col(c)
-    return F.when(~c.isin(*MISSING_TOKENS), c)
+    return F.when(~c.isin(*tokens), c) if tokens else c
 
 
-def is_blank(c: Column | str) -> Column:
+def is_blank(c: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """True for null, missing tokens, the empty string and white space only."""
-    return F.coalesce(strip(missing_to_null(c)) == F.lit(""), F.lit(True))
+    return F.coalesce(strip(missing_to_null(c, tokens)) == F.lit(""), F.lit(True))
 
 
 def to_number(c: Column | str) -> Column:
@@ -89,9 +89,9 @@ def parse_date_formats(c: Column | str, formats: Sequence[str]) -> Column:
     return F.coalesce(*[F.try_to_date(s, f) for f in formats]).cast("timestamp_ntz")
 
 
-def normalize_text(c: Column | str) -> Column:
+def normalize_text(c: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Lower-cased and Unicode-stripped; missing values stay null."""
-    return strip(F.lower(missing_to_null(c)))
+    return strip(F.lower(missing_to_null(c, tokens)))
 
 
 def status_is_valid(c: Column | str) -> Column:

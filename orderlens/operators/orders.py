@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.graph import connected_components
-from orderlens.operators.quality_sql import with_clean_orders
+from orderlens.operators.quality_sql import annotated_sql, typed_sql, with_clean_orders, with_cte
 
 
 def order_totals(clean: DataFrame) -> DataFrame:
@@ -79,6 +79,30 @@ def linked_order_customers(clean: DataFrame) -> DataFrame:
     )
 
 
+def double_counted_lines(clean: DataFrame) -> DataFrame:
+    """Order lines that the clean table (with ``export_id``) holds more than once, because the
+    copies differ in category, status or spelling, and the revenue counted too much."""
+    return (
+        clean.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id", "customer_id", "date", "product", "quantity", "unit_price")
+        .agg(
+            F.min("row_no").alias("first_row_no"),
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("export_id").alias("exports"),
+            F.sort_array(F.collect_set("status")).alias("statuses"),
+        )
+        .filter("copies > 1")
+        .select(
+            "first_row_no",
+            "order_id",
+            "copies",
+            "exports",
+            "statuses",
+            ((F.col("copies") - 1) * F.col("quantity") * F.col("unit_price")).alias("surplus_revenue"),
+        )
+    )
+
+
 # The order reports stated as DuckDB SQL over the ``order_rows`` view.
 ORDER_TOTALS_SQL = with_clean_orders(
     "SELECT order_id, CAST(count(*) AS BIGINT) AS lines, CAST(sum(quantity) AS BIGINT) AS total_quantity, "
@@ -97,3 +121,11 @@ ORDER_ID_CONFLICTS_SQL = with_clean_orders(
     "WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT customer_id) > 1 OR count(DISTINCT date) > 1 "
     "ORDER BY 1"
 )
+DOUBLE_COUNTED_LINES_SQL = with_cte(
+    "clean_orders",
+    typed_sql(annotated_sql(), "row_no, export_id"),
+    "SELECT min(row_no) AS first_row_no, order_id, count(*) AS copies, count(DISTINCT export_id) AS exports, "
+    "coalesce(list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)), []) AS statuses, "
+    "sum(revenue) - max(revenue) AS surplus_revenue FROM clean_orders WHERE order_id IS NOT NULL "
+    "GROUP BY order_id, customer_id, date, product, quantity, unit_price HAVING count(*) > 1",
+)

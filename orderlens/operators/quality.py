@@ -11,6 +11,9 @@ millions of times collapses map-side before the shuffle; only keys that occur mo
 once are joined back, which adaptive execution broadcasts while that set is small and
 splits with its skew-join handling when one key is hot.
 
+Some text fields stand for a missing value (``tokens``); sources whose missing values are
+nulls pass none.
+
 ``row_no`` orders the lines: of equal lines the lowest stays. It can be a number or a
 struct, such as the file and the line in it.
 """
@@ -26,6 +29,7 @@ from orderlens.contract import (
     BLANK_CHECKED_COLUMNS,
     DROP_STEPS,
     KEPT_STEP,
+    MISSING_TOKENS,
     PUBLISHED_CLEAN_COLUMNS,
     REQUIRED_COLUMNS,
     RULES,
@@ -46,10 +50,10 @@ def further_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c not in ("row_no", "export_id", "line_no", *REQUIRED_COLUMNS)]
 
 
-def with_line_keys(raw: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+def with_line_keys(raw: DataFrame, further: Sequence[str] = (), tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Add the duplicate key: the eight fields with missing-value tokens as null, and the
     ``further`` columns as they are."""
-    keys = {k: T.missing_to_null(c) for k, c in zip(KEY_COLUMNS, REQUIRED_COLUMNS)}
+    keys = {k: T.missing_to_null(c, tokens) for k, c in zip(KEY_COLUMNS, REQUIRED_COLUMNS)}
     return raw.withColumns(keys | {_further_key(c): F.col(f"`{c}`") for c in further})
 
 
@@ -69,23 +73,23 @@ def repeated_lines(keyed: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataF
     )
 
 
-def with_first_copy(raw: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+def with_first_copy(raw: DataFrame, further: Sequence[str] = (), tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Add ``_first_row_no`` and ``_first_export_id`` of the line's first copy (null
     when the line is unique) and a copy of each ``further`` column."""
     keys = [*KEY_COLUMNS, *map(_further_key, further)]
-    keyed = with_line_keys(raw, further)
+    keyed = with_line_keys(raw, further, tokens)
     renamed = repeated_lines(keyed, keys).toDF(*[f"{k}_g" for k in keys], "_first_row_no", "_first_export_id")
     cond = [keyed[f"`{k}`"].eqNullSafe(renamed[f"`{k}_g`"]) for k in keys]
     return keyed.join(renamed, cond, "left").drop(*KEY_COLUMNS, *[f"{k}_g" for k in keys])
 
 
-def _rule_columns() -> dict[str, Column]:
+def _rule_columns(tokens: Sequence[str]) -> dict[str, Column]:
     qty = T.to_number("quantity")
     rules = {
         "duplicate_rows": F.coalesce(F.col("row_no") > F.col("_first_row_no"), F.lit(False)),
     }
     for c in BLANK_CHECKED_COLUMNS:
-        rules[f"blank_{c}"] = T.is_blank(c)
+        rules[f"blank_{c}"] = T.is_blank(c, tokens)
     rules["quantity_not_numeric"] = qty.isNull()
     rules["quantity_not_positive"] = F.coalesce(qty <= 0, F.lit(False))
     rules["unit_price_not_numeric"] = T.to_number("unit_price").isNull()
@@ -112,13 +116,18 @@ def drop_reason() -> Column:
     return expr
 
 
-def annotate(raw: DataFrame, further: Sequence[str] = (), date_formats: Sequence[str] = ()) -> DataFrame:
+def annotate(
+    raw: DataFrame,
+    further: Sequence[str] = (),
+    date_formats: Sequence[str] = (),
+    tokens: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
     """Raw lines plus rule flags (one boolean column per rule), parsed values
     (``_date``, ``_quantity_number``, ``_quantity``, ``_unit_price``) and ``drop_reason``.
     Lines are duplicates when they are equal in the eight text fields and in the
     ``further`` columns. A date that is not in the usual form is read by the first of
     ``date_formats`` that fits its whole text."""
-    return add_rule_columns(with_first_copy(raw, further), date_formats)
+    return add_rule_columns(with_first_copy(raw, further, tokens), date_formats, tokens)
 
 
 def reread_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
@@ -127,13 +136,15 @@ def reread_dates(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
     return add_rule_columns(lines.withColumn("_first_row_no", F.lit(None).cast("long")), formats)
 
 
-def add_rule_columns(df: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+def add_rule_columns(
+    df: DataFrame, date_formats: Sequence[str] = (), tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """Rule flags, parsed values and drop reason for lines that already carry
     ``_first_row_no`` (the row number of their first copy, null when unique)."""
     date = T.parse_order_date("date")
     if date_formats:
         date = F.coalesce(date, T.parse_date_formats("date", date_formats))
-    df = df.withColumns(_rule_columns())
+    df = df.withColumns(_rule_columns(tokens))
     df = df.withColumns(
         {
             "_date": date,
@@ -209,18 +220,20 @@ def rejected_rows(annotated: DataFrame, further: Sequence[str] = ()) -> DataFram
     return annotated.filter(F.col("drop_reason").isNotNull()).select(*columns, *_further(further, columns))
 
 
-def _clean_projection(kept: DataFrame, *extra: str, further: Sequence[str] = ()) -> DataFrame:
+def _clean_projection(
+    kept: DataFrame, *extra: str, further: Sequence[str] = (), tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     return kept.select(
         "row_no",
         *extra,
-        T.missing_to_null("order_id").alias("order_id"),
-        T.missing_to_null("customer_id").alias("customer_id"),
+        T.missing_to_null("order_id", tokens).alias("order_id"),
+        T.missing_to_null("customer_id", tokens).alias("customer_id"),
         F.col("_date").alias("date"),
-        T.normalize_text("product").alias("product"),
-        T.normalize_text("category").alias("category"),
+        T.normalize_text("product", tokens).alias("product"),
+        T.normalize_text("category", tokens).alias("category"),
         F.col("_quantity").alias("quantity"),
         F.col("_unit_price").alias("unit_price"),
-        T.normalize_text("status").alias("status"),
+        T.normalize_text("status", tokens).alias("status"),
         (F.col("_quantity") * F.col("_unit_price")).alias("revenue"),
         T.year_month("_date").alias("year_month"),
         *_further(further, ("row_no", *PUBLISHED_CLEAN_COLUMNS)),
@@ -231,7 +244,12 @@ def _clean_projection(kept: DataFrame, *extra: str, further: Sequence[str] = ())
 CAST_STEPS = ("cast_quantity", "cast_unit_price")
 
 
-def clean_orders(annotated: DataFrame, on_cast_error: str = "drop", further: Sequence[str] = ()) -> DataFrame:
+def clean_orders(
+    annotated: DataFrame,
+    on_cast_error: str = "drop",
+    further: Sequence[str] = (),
+    tokens: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
     """The kept lines, typed and normalized, with revenue and year_month, then those of the
     ``further`` columns given to ``annotate`` that no computed column replaces.
 
@@ -247,7 +265,7 @@ def clean_orders(annotated: DataFrame, on_cast_error: str = "drop", further: Seq
         annotated = annotated.withColumn(
             "drop_reason", F.when(failed, F.raise_error(message)).otherwise(F.col("drop_reason"))
         )
-    return _clean_projection(annotated.filter(F.col("drop_reason").isNull()), further=further)
+    return _clean_projection(annotated.filter(F.col("drop_reason").isNull()), further=further, tokens=tokens)
 
 
 def clean_with_source(annotated: DataFrame, *more: str) -> DataFrame:

@@ -20,10 +20,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.contract import REQUIRED_COLUMNS, RULES, SUMMARY_TABLES
+from orderlens.contract import MISSING_TOKENS, REQUIRED_COLUMNS, RULES, SUMMARY_TABLES
 from orderlens.operators import exports as E
 from orderlens.operators import quality as Q
 from orderlens.operators import summaries as S
+from orderlens.plans import erasure
 from orderlens.plans import warehouse as W
 from orderlens.session import store
 from orderlens.sources import csv_files, partner_csv, tables
@@ -71,6 +72,7 @@ def run_job(
     inputs: list[str] | None = None,
     on_cast_error: str = "drop",
     date_formats: Sequence[str] = (),
+    tokens: Sequence[str] = MISSING_TOKENS,
 ) -> RunSummary:
     """Run the whole job over ``raw`` (row_no, export_id and the eight text fields) and
     publish under ``location``. Fails before writing anything when a required field is
@@ -78,7 +80,8 @@ def run_job(
     not cast, unless ``on_cast_error`` is ``fail``. Further columns tell lines apart when
     duplicates are sought, and reach the clean and the rejected table. Dates are read as
     ``yyyy-MM-dd``, with or without a time, or else by the first of ``date_formats`` (Spark
-    datetime patterns) that fits.
+    datetime patterns) that fits. Fields that equal one of ``tokens`` are missing. Customers
+    erased from ``location`` stay erased.
 
     The annotated lines are persisted; the write of ``clean_orders`` fills that cache
     and observes every count of the run on the way, so the counts cost no pass of
@@ -86,11 +89,13 @@ def run_job(
     tables.check_required_columns(raw)
     W.check_no_overlap(location, inputs or [])
     further = Q.further_columns(raw)
-    annotated = Q.annotate(raw, further, date_formats).persist(StorageLevel.MEMORY_AND_DISK)
+    annotated = Q.annotate(raw, further, date_formats, tokens)
+    # Hidden only now, since ids tell repeated lines apart.
+    annotated = erasure.without_erased(annotated, location).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         observation = Observation("run_counts")
         observed = annotated.observe(observation, *count_columns())
-        W.publish_clean_orders(Q.clean_orders(observed, on_cast_error, further), location)
+        W.publish_clean_orders(Q.clean_orders(observed, on_cast_error, further, tokens), location)
         counts = observation.get
         W.publish_table(Q.rejected_rows(annotated, further), location, "rejected_rows")
         W.publish_table(report_frame(spark, counts), location, "validation_report")

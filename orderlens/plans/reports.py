@@ -20,12 +20,12 @@ from orderlens import session
 from orderlens.contract import PUBLISHED_CLEAN_COLUMNS
 from orderlens.operators import approx, customers, exports, models, orders, periods, products, profiling
 from orderlens.operators import quality as Q
-from orderlens.operators.quality_sql import with_clean_orders
+from orderlens.operators.quality_sql import strip_sql, with_clean_orders
 from orderlens.operators import summaries as S
-from orderlens.plans import etl
+from orderlens.plans import erasure, etl, star_schema
 from orderlens.plans.incremental import ExportLoader
 from orderlens.plans import warehouse as W
-from orderlens.sources import partner_csv, tables
+from orderlens.sources import partner_csv, shop_tables, tables
 
 # ---- shared inputs -------------------------------------------------------------------
 
@@ -380,6 +380,46 @@ def strict_export_load(spark: SparkSession, source_dir: str, location: str | Non
     return etl.load_strictly(spark, tables.order_rows(spark, source_dir), location)
 
 
+def shop_tables_job(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """The whole job on a shop platform's own tables; returns the published clean lines."""
+    location = published_location(spark, source_dir, location)
+    # Missing values are nulls there, and an empty text is blank anyway.
+    summary = etl.run_job(spark, shop_tables.shop_order_lines(spark, source_dir), location, tokens=())
+    W.publish_table(etl.summary_frame(spark, summary), location, "run_summary")
+    return W.read_published(spark, location, "clean_orders")
+
+
+def sales_star_schema(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """The clean lines as facts and dimensions; returns the facts joined with their dimensions."""
+    location = published_location(spark, source_dir, location)
+    return star_schema.publish(spark, clean_lines(spark, source_dir), tables.customer_regions(spark, source_dir), location)
+
+
+def erase_customers(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """The clean lines after the customers without a sign-up day have been erased from all that is
+    stored. Publishes the clean lines and the quarantine first, with their row numbers."""
+    location = published_location(spark, source_dir, location)
+    annotated = annotated_lines(spark, source_dir)
+    W.publish_table(Q.clean_orders(annotated), location, "clean_orders")
+    W.publish_table(Q.rejected_rows(annotated), location, "rejected_rows")
+    unknown = tables.customer_regions(spark, source_dir).filter("signup_date is null")
+    return erasure.erase_customers(spark, location, unknown).select("row_no", *PUBLISHED_CLEAN_COLUMNS)
+
+
+ERASED_CUSTOMERS_SQL = with_clean_orders(
+    f"SELECT o.* REPLACE (CASE WHEN {strip_sql('lower(o.customer_id)')} NOT IN (SELECT {strip_sql('lower(customer_id)')} "
+    "FROM customer_regions WHERE signup_date IS NULL) THEN o.customer_id END AS customer_id) FROM clean_orders o"
+)
+
+
+def daily_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.daily_run_history(tables.order_rows(spark, source_dir), tables.order_exports(spark, source_dir))
+
+
+def double_counted_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders.double_counted_lines(Q.clean_with_source(annotated_lines(spark, source_dir)))
+
+
 def all_sources_order_load(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """One clean table for the parsed export files and the partner CSV files together."""
     clean = etl.load_all_sources(

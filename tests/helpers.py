@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("order_rows", "order_exports", "export_lines", "customer_regions")
+RAW_TABLES = ("order_rows", "order_exports", "export_lines", "customer_regions", "lineitem", "orders", "part")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
