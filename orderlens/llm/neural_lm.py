@@ -34,6 +34,9 @@ from pyspark.sql import functions as F
 from orderlens.llm.text import documents, in_fold
 from orderlens.session import store
 
+#: Parts of the input that one copy of the network is fitted to at most, where there are more
+#: of them than cores.
+PARTS = 16
 #: Words that get a class of their own, and endings (of two bytes) that do.
 WORD_CLASSES, ENDING_CLASSES = 127, 127
 SIZE, CONTEXT = 16, 4
@@ -128,7 +131,10 @@ def vocabulary(counts: DataFrame, known_words: int = KNOWN_WORDS) -> tuple[Vocab
         if held > known_words:
             break
         least = row["level"]
-    known = short & (level >= least) if least is not None else F.lit(False)
+    # The end is always known: it begins every text, however rare it is in long ones.
+    known = F.col("word") == END
+    if least is not None:
+        known = known | (short & (level >= least))
     table = counts.filter(known).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, n = table["word"].to_pylist(), table["n"].to_numpy().astype(np.int64)
 
@@ -151,6 +157,8 @@ def vocabulary(counts: DataFrame, known_words: int = KNOWN_WORDS) -> tuple[Vocab
     for word, count in zip(words[: WORD_CLASSES + 1], n.tolist()):
         if word in class_of:
             class_counts[class_of[word]] = count
+    if END in words:
+        class_counts[END_CLASS] = n[words.index(END)]
     classes = np.array([class_of.get(word) or endings.get(word[-2:], OTHER_CLASS) if word != END else END_CLASS for word in words] + [0], np.int64)
     found = Vocabulary(total[0], total[1], {w: i for i, w in enumerate(words)}, n, classes, endings, class_counts, weights)
     return found, counts.filter(~known)
@@ -348,7 +356,9 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Network:
     context = texts.sparkSession.sparkContext
     shared = context.broadcast(vocab)
     network = Network.new(vocab.class_counts, len(vocab.counts))
-    texts = texts.select(F.col("text").cast("binary").alias("text"))
+    # One copy for each core learns more and sends fewer vectors than one for each part.
+    copies = max(context.defaultParallelism, texts.rdd.getNumPartitions() // PARTS)
+    texts = texts.select(F.col("text").cast("binary").alias("text")).coalesce(copies)
     names = [f"v{i}" for i in range(SIZE)]
     for number in range(PASSES):
         start = context.broadcast((network.values, network.near, network.own))

@@ -414,3 +414,13 @@ def test_no_text_is_lost_to_a_shared_or_missing_id(spark):
 def test_filter_grows_with_its_input():
     sizes = [exact_dedup.cells_for(n) for n in (0, 1, 10**6, 10**8, 10**12)]
     assert sizes == [1 << 20, 1 << 20, 1 << 23, 1 << 30, 1 << 31]
+
+
+def test_the_end_is_counted_however_rare_it_is(spark):
+    """In long texts the end is not among the most frequent words."""
+    long = " ".join(f"w{i}" for i in range(200)) + " "
+    docs = spark.createDataFrame([(i, long * 5) for i in range(8)], "doc_id long, text string")
+    vocab, rare = neural_lm.vocabulary(neural_lm.word_counts(docs).cache(), known_words=150)
+    assert vocab.class_counts[neural_lm.END_CLASS] == 8 == vocab.counts[vocab.place[neural_lm.END]]
+    assert rare.filter(F.col("word") == neural_lm.END).count() == 0
+    assert vocab.class_counts.sum() == vocab.n_tokens == 8 * 1001
