@@ -55,7 +55,9 @@ def deletion_keys(line: str) -> tuple[np.ndarray, np.ndarray]:
 def lines_of(docs: DataFrame) -> DataFrame:
     """(at, line) for each line with more than white space; ``at`` is its document's id and a hash
     of the text, and the line's number in it, from 0."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    # Hashed before the texts are taken apart, or each line would hash the whole text again.
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n", -1).alias("lines"))
+    lines = hashed.select("doc_id", "text_hash", F.posexplode("lines").alias("line_no", "line"))
     place = F.struct("doc_id", "text_hash", "line_no").alias("at")
     return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(place, "line")
 
