@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +42,20 @@ PARTS = 16
 WORD_CLASSES, ENDING_CLASSES = 127, 127
 SIZE, CONTEXT = 16, 4
 NOISE, BATCH, RATE, PASSES = 64, 4096, 0.1, 2
+#: Tokens that stand together in a step, so that each context's vectors are moved once.
+RUN = 32
 #: Tokens of one class that share the words drawn as noise, and how many are drawn for them.
 BLOCK, BLOCK_NOISE = 32, 32
-#: Tokens in one step for the words within their classes, and the rate of all word vectors.
-WORD_BATCH, WORD_RATE = 1 << 13, 0.05
+#: The rate of the word vectors.
+WORD_RATE = 0.05
+#: Vectors of a copy of the network that are sent in one row.
+SENT = 1024
 #: Tokens scored at a time, so that their scores for all classes fit a processor's cache.
 SCORED = 512
 #: Characters of text that a task splits into tokens at a time, at least one text.
 HELD_BYTES = 1 << 20
-#: Scores of words within their classes computed at a time.
-SCORED_CELLS = 1 << 17
+#: Words of a class whose scores are computed at a time, for as many tokens as above.
+SCORED_WORDS = 256
 KNOWN_WORDS = 1 << 18
 #: Longer words stay out of what is sent to tasks.
 KNOWN_BYTES = 64
@@ -112,7 +117,7 @@ class Vocabulary:
 
     def classes_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The words' places, -1 for those not known, and their classes."""
-        places = np.fromiter((self.place.get(word, -1) for word in words), np.int64, len(words))
+        places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
         classes = self.classes[places]
         rare = np.flatnonzero(places < 0)
         classes[rare] = [self.endings.get(words[i][-2:], OTHER_CLASS) for i in rare.tolist()]
@@ -188,15 +193,26 @@ class Network:
         values = np.concatenate([*vectors, maps, np.log((class_counts + 1) / (class_counts.sum() + n))])
         return cls(n, values, *np.zeros((2, n_words + 1, SIZE), np.float32))
 
-    def predicted(self, before: np.ndarray, words: np.ndarray | None = None) -> np.ndarray:
-        """The vectors predicted from the classes ``before`` each token, the nearest first, and
-        from the places of the ``words`` there."""
-        found = sum((self.context @ m)[before[:, i]] for i, m in enumerate(self.maps))
-        return found if words is None else found + sum(self.near[words[:, i]] @ m for i, m in enumerate(self.maps))
+    def vectors(self, classes: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+        """What tokens contribute as context: the vectors of their classes plus their own."""
+        found = self.context[classes]
+        return found if places is None else found + self.near[places]
+
+    def predicted(self, held: np.ndarray) -> np.ndarray:
+        """The vectors predicted after each ``CONTEXT`` consecutive ones of the runs ``held``
+        (run, token, value), one run after the other."""
+        runs, length, _ = held.shape
+        n = length - CONTEXT + 1
+        flat, found = held.reshape(-1, SIZE), np.zeros((runs, n, SIZE), np.float32)
+        for i, m in enumerate(self.maps):
+            first = CONTEXT - 1 - i
+            found += (flat @ m).reshape(held.shape)[:, first : first + n]
+        return found.reshape(-1, SIZE)
 
     def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the normalised probabilities of ``classes``."""
-        return self.class_logs(self.predicted(before), classes)
+        """Natural logarithms of the normalised probabilities of ``classes``, each after the
+        ``CONTEXT`` classes of its row in ``before``."""
+        return self.class_logs(self.predicted(self.vectors(before)), classes)
 
     def class_logs(self, predicted: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The same after contexts from which the vectors ``predicted`` follow."""
@@ -218,17 +234,25 @@ class Network:
         found = np.zeros(len(classes), np.float64)
         order = np.argsort(classes, kind="stable")
         ends = np.searchsorted(classes[order], np.arange(self.n + 1))
+        lengths = np.sqrt((predicted * predicted).sum(axis=1))
+        scores = np.empty(SCORED * SCORED_WORDS, np.float32)
         for c in np.flatnonzero((np.diff(ends) > 0) & (vocab.class_weights > 0)).tolist():
             members = vocab.members[vocab.starts[c] : vocab.starts[c + 1]]
-            vectors, weights = self.own[members].T, (vocab.counts[members] + 1).astype(np.float32)
-            rest, size = vocab.class_weights[c] - vocab.known_weights[c], max(1, SCORED_CELLS // max(1, len(members)))
-            for at in range(ends[c], ends[c + 1], size):
-                own = order[at : min(at + size, ends[c + 1])]
-                scores = predicted[own] @ vectors
-                over = max(0.0, float(scores.max(initial=0)) - 50)
-                if over:
-                    scores -= over
-                found[own] = -over - np.log(np.exp(scores, out=scores) @ weights + rest * np.exp(-over))
+            vectors, weights = np.ascontiguousarray(self.own[members].T), (vocab.counts[members] + 1).astype(np.float32)
+            rest, longest = vocab.class_weights[c] - vocab.known_weights[c], np.sqrt((vectors * vectors).sum(axis=0).max(initial=0))
+            for first in range(ends[c], ends[c + 1], SCORED):
+                own = order[first : min(first + SCORED, ends[c + 1])]
+                # No product exceeds that of the lengths.
+                over = max(0.0, float(lengths[own].max() * longest) - 50)
+                total = np.full(len(own), rest * np.exp(-over))
+                for at in range(0, len(members), SCORED_WORDS):
+                    part = vectors[:, at : at + SCORED_WORDS]
+                    held = scores[: len(own) * part.shape[1]].reshape(len(own), -1)
+                    np.matmul(predicted[own], part, out=held)
+                    if over:
+                        held -= over
+                    total += np.exp(held, out=held) @ weights[at : at + SCORED_WORDS]
+                found[own] = -over - np.log(total)
         shared = vocab.class_weights[classes] > 0
         return found + np.where(shared, (predicted * self.own[places]).sum(axis=1), -np.log(np.append(vocab.counts, 0)[places] + 1.0))
 
@@ -250,7 +274,9 @@ class Rows:
         order = np.argsort(places, kind="stable")
         order = order[np.searchsorted(places[order], 0) :]
         if len(order):
-            found, first, uses = np.unique(places[order], return_index=True, return_counts=True)
+            places = places[order]
+            first = np.flatnonzero(np.diff(places, prepend=-1))
+            found, uses = places[first], np.diff(first, append=len(places))
             summed = np.add.reduceat(steps[order], first, axis=0)
             self.squares[found] += (summed * summed).mean(axis=1)
             self.values[found] += WORD_RATE * summed / np.sqrt(self.squares[found])[:, None]
@@ -269,39 +295,51 @@ class Trainer:
         self.cumulative = np.cumsum(self.noise)
         self.squares = np.full(len(network.values), 1e-6)
 
-    def learn(self, before: np.ndarray, words: np.ndarray, classes: np.ndarray) -> None:
-        """One step: tell the true ``classes`` from ``NOISE`` others drawn for all of them."""
+    def learn(self, classes: np.ndarray, places: np.ndarray, true: np.ndarray) -> None:
+        """One step over runs of tokens, a row each with the ``CONTEXT`` tokens before it; ``true``
+        tells which of a run's own tokens are to be predicted."""
+        net, n = self.net, self.net.n
+        held = net.vectors(classes, places)
+        predicted = net.predicted(held[:, :-1])[true.ravel()]
+        own = classes[:, CONTEXT:][true]
+        of_class, target, bias = self.class_step(predicted, own)
+        slope = np.zeros((*true.shape, SIZE), np.float32)
+        slope[true] = of_class + self.word_step(predicted, places[:, CONTEXT:][true], own)
+
+        back, maps, flat = np.zeros_like(held), np.empty(net.maps.shape), slope.reshape(-1, SIZE)
+        for i, m in enumerate(net.maps):
+            first = CONTEXT - 1 - i
+            back[:, first : first + RUN] += (flat @ m.T).reshape(slope.shape)
+            maps[i] = held[:, first : first + RUN].reshape(-1, SIZE).T @ flat
+        back = back.reshape(-1, SIZE)
+        self.near.add(places.ravel(), back)
+        context = _summed(back, classes.ravel(), n)
+        step = np.concatenate([context.ravel(), target.ravel(), maps.ravel(), bias]) / len(own)
+        self.squares += step * step
+        net.values += (RATE * step / np.sqrt(self.squares)).astype(np.float32)
+
+    def class_step(self, predicted: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tell the true ``classes`` from ``NOISE`` others drawn for all of them: the slopes of the
+        predicted vectors, the class vectors and their biases."""
         net, n = self.net, self.net.n
         drawn = np.minimum(np.searchsorted(self.cumulative, self.random.random(NOISE)), n - 1)
-        predicted, true, false = net.predicted(before, words), net.target[classes], net.target[drawn]
+        true, false = net.target[classes], net.target[drawn]
         true_score = (predicted * true).sum(axis=1) + net.bias[classes] - self.log_noise[classes]
         false_score = predicted @ false.T + net.bias[drawn] - self.log_noise[drawn]
         up, down = 1 / (1 + np.exp(true_score)), -1 / (1 + np.exp(-false_score))
-        slope = up[:, None] * true + down @ false
-
         target = _summed(up[:, None] * predicted, classes, n) + _summed(down.T @ predicted, drawn, n)
         bias = np.bincount(classes, up, n) + np.bincount(drawn, down.sum(axis=0), n)
-        context, maps = np.zeros((n, SIZE)), np.empty(net.maps.shape)
-        for i, m in enumerate(net.maps):
-            own = _summed(slope, before[:, i], n)
-            context += own @ m.T
-            maps[i] = net.context.T @ own
-            maps[i] += net.near[words[:, i]].T @ slope
-        self.near.add(words.T.ravel(), np.concatenate([slope @ m.T for m in net.maps]))
-        step = np.concatenate([context.ravel(), target.ravel(), maps.ravel(), bias]) / len(classes)
-        self.squares += step * step
-        net.values += (RATE * step / np.sqrt(self.squares)).astype(np.float32)
+        return up[:, None] * true + down @ false, target, bias
 
-    def learn_words(self, before: np.ndarray, words: np.ndarray, places: np.ndarray, classes: np.ndarray) -> None:
-        """One step for the words within their classes: tell the true ones from others drawn
-        from the same class by their counts."""
-        vocab, net, own = self.vocab, self.net, self.net.own
+    def word_step(self, predicted: np.ndarray, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Tell the true words from others drawn from the same class by their counts; returns the
+        slopes of the predicted vectors."""
+        vocab, own, slopes = self.vocab, self.net.own, np.zeros_like(predicted)
         at = np.flatnonzero(vocab.class_weights[classes] > 0)
         if not len(at):
-            return
+            return slopes
         at = at[np.argsort(classes[at], kind="stable")]
-        before, words, places, classes = before[at], words[at], places[at], classes[at]
-        predicted = net.predicted(before, words)
+        predicted, places, classes = predicted[at], places[at], classes[at]
         slot = (np.arange(len(at)) - np.searchsorted(classes, classes)) % BLOCK
         block = np.cumsum(slot == 0) - 1
         kinds = classes[slot == 0][:, None]
@@ -314,17 +352,33 @@ class Trainer:
         true, false = own[places], own[drawn]
         down = -1 / (1 + BLOCK_NOISE * np.exp(-(false @ held.transpose(0, 2, 1))))
         up = 1 / (1 + np.exp((predicted * true).sum(axis=1)) / BLOCK_NOISE)
-        slope = up[:, None] * true + (down.transpose(0, 2, 1) @ false)[block, slot]
-        steps = np.concatenate([up[:, None] * predicted, (down @ held).reshape(-1, SIZE)])
-        self.own.add(np.append(places, drawn), steps)
-        self.near.add(words.T.ravel(), np.concatenate([slope @ m.T for m in net.maps]))
-
-
-def _contexts(classes: np.ndarray, starts: np.ndarray, end: int = END_CLASS) -> np.ndarray:
-    """The classes (or places) of the ``CONTEXT`` tokens before each token, ends standing before
-    a text. ``starts`` has for each token the position of its text's first."""
-    at = np.arange(len(classes))[:, None] - np.arange(1, CONTEXT + 1)
-    return np.where(at >= starts[:, None], classes[np.maximum(at, 0)], end)
+        slopes[at] = up[:, None] * true + (down.transpose(0, 2, 1) @ false)[block, slot]
+        self.own.add(np.append(places, drawn), np.concatenate([up[:, None] * predicted, (down @ held).reshape(-1, SIZE)]))
+        return slopes
+
+    def learn_texts(self, texts: list[bytes | None]) -> int:
+        """Steps over all tokens of the texts, runs in random order; returns their number."""
+        words, _, sizes = _flat(texts)
+        places, classes = self.vocab.classes_of(words)
+        classes, places, at = _streams(classes, places, sizes, self.vocab.place.get(END, -1))
+        true = np.zeros(len(classes), bool)
+        true[at] = True
+        starts = self.random.permutation(np.arange(CONTEXT, len(classes), RUN))
+        for first in range(0, len(starts), BATCH // RUN):
+            held = starts[first : first + BATCH // RUN, None] + np.arange(-CONTEXT, RUN)
+            self.learn(classes[held], places[held], true[held[:, CONTEXT:]])
+        return len(words)
+
+
+def _streams(classes: np.ndarray, places: np.ndarray, sizes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens' classes and places with ``CONTEXT`` ends before each text, and more behind the
+    last to fill its run; and where the tokens stand there."""
+    at = np.arange(len(classes)) + CONTEXT * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+    length = len(classes) + CONTEXT * len(sizes)
+    length += (CONTEXT - length) % RUN
+    kinds, near = np.full(length, END_CLASS), np.full(length, end)
+    kinds[at], near[at] = classes, places
+    return kinds, near, at
 
 
 def _groups(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
@@ -351,6 +405,11 @@ def _rows(values: np.ndarray) -> np.ndarray:
     return np.append(values, np.zeros(-len(values) % SIZE, values.dtype)).reshape(-1, SIZE)
 
 
+def _parts(values: np.ndarray, near: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """All parameters of a network in rows of ``SIZE``."""
+    return np.concatenate([_rows(values), near, own])
+
+
 def fit(texts: DataFrame, vocab: Vocabulary) -> Network:
     """A network trained on all ``texts`` (``text``)."""
     context = texts.sparkSession.sparkContext
@@ -359,44 +418,44 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Network:
     # One copy for each core learns more and sends fewer vectors than one for each part.
     copies = max(context.defaultParallelism, texts.rdd.getNumPartitions() // PARTS)
     texts = texts.select(F.col("text").cast("binary").alias("text")).coalesce(copies)
-    names = [f"v{i}" for i in range(SIZE)]
     for number in range(PASSES):
         start = context.broadcast((network.values, network.near, network.own))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocab = shared.value
             own = Trainer(Network(len(vocab.class_counts), *(part.copy() for part in start.value)), vocab, number)
-            end, learned = vocab.place.get(END, -1), 0
-            for batch in batches:
-                for texts in _groups(batch["text"].to_pylist()):
-                    words, first, sizes = _flat(texts)
-                    places, classes = vocab.classes_of(words)
-                    starts = np.repeat(first, sizes)
-                    before, near = _contexts(classes, starts), _contexts(places, starts, end)
-                    order = own.random.permutation(len(classes))
-                    for at in range(0, len(order), BATCH):
-                        step = order[at : at + BATCH]
-                        own.learn(before[step], near[step], classes[step])
-                    for at in range(0, len(order), WORD_BATCH):
-                        step = order[at : at + WORD_BATCH]
-                        own.learn_words(before[step], near[step], places[step], classes[step])
-                    learned += len(classes)
+            learned = sum(own.learn_texts(texts) for batch in batches for texts in _groups(batch["text"].to_pylist()))
             if learned:
-                values = _rows(own.net.values)
-                uses = np.concatenate([np.full(len(values), learned), own.near.uses, own.own.uses])
-                changed = np.flatnonzero(uses)
-                values = np.concatenate([values, own.net.near, own.net.own])[changed]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(changed), pa.array(uses[changed]), *(pa.array(column) for column in values.T.copy())], ["place", "n", *names]
-                )
-
-        fitted = texts.mapInArrow(train, ", ".join(["place long", "n long", *(f"{name} float" for name in names)]))
-        means = [(F.sum(F.col(name) * F.col("n").cast("double")) / F.sum("n")).cast("float").alias(name) for name in names]
-        rows = fitted.groupBy("place").agg(*means).toArrow()
-        values = _rows(network.values)
-        parts = np.concatenate([values, network.near, network.own])
-        parts[rows["place"].to_numpy()] = np.column_stack([rows[name].to_numpy() for name in names])
-        values, near, own = np.split(parts, [len(values), len(values) + len(network.near)])
+                steps = _parts(own.net.values, own.net.near, own.net.own) - _parts(*start.value)
+                uses = np.concatenate([np.full(len(_rows(own.net.values)), learned), own.near.uses, own.own.uses]).astype(np.float32)
+                for at in range(0, len(uses), SENT):
+                    n = uses[at : at + SENT]
+                    if n.any():
+                        # A step needs less precision than the value it leads to.
+                        sent = [[at], [n.tobytes()], [steps[at : at + SENT].astype(np.float16).tobytes()]]
+                        yield pa.RecordBatch.from_arrays([pa.array(sent[0]), *(pa.array(part, pa.binary()) for part in sent[1:])], ["first", "n", "steps"])
+
+        def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, list[np.ndarray]] = {}
+            for batch in batches:
+                for first, n, steps in zip(*(column.to_pylist() for column in batch.columns)):
+                    n = np.frombuffer(n, np.float32).astype(np.float64)
+                    steps = np.frombuffer(steps, np.float16).reshape(-1, SIZE) * n[:, None]
+                    known = sums.setdefault(first, [np.zeros(len(n)), np.zeros(steps.shape)])
+                    known[0] += n
+                    known[1] += steps
+            for first, (n, steps) in sums.items():
+                mean = (steps / np.maximum(n, 1)[:, None]).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([mean.tobytes()], pa.binary())], ["first", "steps"])
+
+        fitted = texts.mapInArrow(train, "first long, n binary, steps binary")
+        # A task holds the sums of its own parts of the network, however many copies there are.
+        means = fitted.repartition("first").mapInArrow(average, "first long, steps binary").toArrow()
+        parts = _parts(network.values, network.near, network.own)
+        for first, steps in zip(means["first"].to_pylist(), means["steps"].to_pylist()):
+            parts[first : first + SENT] += np.frombuffer(steps, np.float32).reshape(-1, SIZE)
+        own = len(parts) - len(network.own)
+        values, near, own = np.split(parts, [own - len(network.near), own])
         network = Network(network.n, values.ravel()[: len(network.values)], near, own)
     return network
 
@@ -418,8 +477,8 @@ def score(docs: DataFrame, vocab: Vocabulary, rare: DataFrame, network: Network)
                 words, first, sizes = _flat(texts)
                 places, classes = vocab.classes_of(words)
                 logs = np.where(places < 0, 0, shares[places])
-                starts = np.repeat(first, sizes)
-                predicted = net.predicted(_contexts(classes, starts), _contexts(places, starts, end))
+                kinds, near, at = _streams(classes, places, sizes, end)
+                predicted = net.predicted(net.vectors(kinds, near)[None, :-1])[at - CONTEXT]
                 found_logs = net.class_logs(predicted, classes) + net.share_logs(predicted, places, classes, vocab)
                 scores = found_logs / np.log(10) + logs
                 unknown = np.flatnonzero(places < 0)

@@ -283,7 +283,7 @@ def test_words_of_one_class_depend_on_their_context(spark):
     found = {r["doc_id"]: r["score"] for r in neural_lm.score(asked, vocab, rare, network).collect()}
     assert found[0] + found[3] > found[1] + found[2] + 0.1
     # The shares of all words of a class, and of words never seen, sum to one.
-    predicted = np.tile(network.predicted(np.array([[3, 2, 4, 1]])), (2, 1))
+    predicted = np.tile(network.predicted(network.vectors(np.array([[3, 2, 4, 1]]))), (2, 1))
     shares = np.exp(network.share_logs(predicted, places, classes, vocab)) * (vocab.counts[places] + 1)
     unseen = np.exp(network.share_logs(predicted[:1], np.array([-1]), classes[:1], vocab))
     assert shares.sum() + unseen.sum() == pytest.approx(1, abs=1e-4)
@@ -424,3 +424,21 @@ def test_the_end_is_counted_however_rare_it_is(spark):
     assert vocab.class_counts[neural_lm.END_CLASS] == 8 == vocab.counts[vocab.place[neural_lm.END]]
     assert rare.filter(F.col("word") == neural_lm.END).count() == 0
     assert vocab.class_counts.sum() == vocab.n_tokens == 8 * 1001
+
+
+def test_each_token_is_predicted_from_the_four_before_it():
+    rng = np.random.default_rng(3)
+    network = neural_lm.Network.new(np.ones(5), n_words=6)
+    network.near[:-1] = rng.normal(size=(6, neural_lm.SIZE))
+    network.maps[:] = rng.normal(size=network.maps.shape)
+    sizes = np.array([1, 40, 3, 1])
+    classes, places = rng.integers(0, 5, sizes.sum()), rng.integers(-1, 6, sizes.sum())
+    kinds, near, at = neural_lm._streams(classes, places, sizes, end=2)
+    found = network.predicted(network.vectors(kinds, near)[None, :-1])[at - neural_lm.CONTEXT]
+    expected = []
+    for last, size in zip(np.cumsum(sizes), sizes):
+        own = [(neural_lm.END_CLASS, 2)] * neural_lm.CONTEXT + list(zip(classes[last - size : last], places[last - size : last]))
+        for i in range(size):
+            before = own[i : i + neural_lm.CONTEXT][::-1]
+            expected.append(sum((network.context[c] + network.near[p]) @ m for (c, p), m in zip(before, network.maps)))
+    assert np.allclose(found, expected, atol=1e-4)
