@@ -193,6 +193,13 @@ class Network:
         values = np.concatenate([*vectors, maps, np.log((class_counts + 1) / (class_counts.sum() + n))])
         return cls(n, values, *np.zeros((2, n_words + 1, SIZE), np.float32))
 
+    @classmethod
+    def joined(cls, n_classes: int, n_words: int, parts: np.ndarray) -> Network:
+        """The network whose parameters are ``parts``, in rows as :func:`_parts` lists them."""
+        values, near, own = np.split(parts, [len(parts) - 2 * (n_words + 1), len(parts) - n_words - 1])
+        n_values = n_classes * (2 * SIZE + 1) + CONTEXT * SIZE * SIZE
+        return cls(n_classes, values.ravel()[:n_values], near, own)
+
     def vectors(self, classes: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
         """What tokens contribute as context: the vectors of their classes plus their own."""
         found = self.context[classes]
@@ -419,14 +426,17 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Network:
     copies = max(context.defaultParallelism, texts.rdd.getNumPartitions() // PARTS)
     texts = texts.select(F.col("text").cast("binary").alias("text")).coalesce(copies)
     for number in range(PASSES):
-        start = context.broadcast((network.values, network.near, network.own))
+        # Word vectors start as zeros, which need not be sent.
+        start = context.broadcast((network.values, network.near, network.own) if number else (network.values,))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocab = shared.value
-            own = Trainer(Network(len(vocab.class_counts), *(part.copy() for part in start.value)), vocab, number)
+            values, *vectors = start.value
+            begun = _parts(values, *(vectors or np.zeros((2, len(vocab.counts) + 1, SIZE), np.float32)))
+            own = Trainer(Network.joined(len(vocab.class_counts), len(vocab.counts), begun.copy()), vocab, number)
             learned = sum(own.learn_texts(texts) for batch in batches for texts in _groups(batch["text"].to_pylist()))
             if learned:
-                steps = _parts(own.net.values, own.net.near, own.net.own) - _parts(*start.value)
+                steps = _parts(own.net.values, own.net.near, own.net.own) - begun
                 uses = np.concatenate([np.full(len(_rows(own.net.values)), learned), own.near.uses, own.own.uses]).astype(np.float32)
                 for at in range(0, len(uses), SENT):
                     n = uses[at : at + SENT]
@@ -454,9 +464,9 @@ def fit(texts: DataFrame, vocab: Vocabulary) -> Network:
         parts = _parts(network.values, network.near, network.own)
         for first, steps in zip(means["first"].to_pylist(), means["steps"].to_pylist()):
             parts[first : first + SENT] += np.frombuffer(steps, np.float32).reshape(-1, SIZE)
-        own = len(parts) - len(network.own)
-        values, near, own = np.split(parts, [own - len(network.near), own])
-        network = Network(network.n, values.ravel()[: len(network.values)], near, own)
+        network = Network.joined(network.n, len(vocab.counts), parts)
+        start.unpersist()
+    shared.unpersist()
     return network
 
 
