@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import text as T
 from orderlens.operators import graph, models, summaries
 from orderlens.plans import reports, warehouse
-from orderlens.session import output_location
+from orderlens.session import output_location, output_root
 from orderlens.sources import csv_files, partner_csv
 
 PUBLISHING = (
@@ -102,3 +104,17 @@ def test_forecast_starts_after_the_last_month_for_every_category(spark):
     assert {month for _, month in found} == {"2024-07", "2024-08", "2024-09"}
     assert found["up", "2024-07"] == pytest.approx(700) and found["up", "2024-09"] == pytest.approx(900)
     assert found["gone", "2024-07"] == 0
+
+
+def cluster_session(checkpoints: str | None) -> SimpleNamespace:
+    """What ``output_root`` asks of a session on a cluster whose warehouse is at Spark's default."""
+    settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: checkpoints)
+    return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)), sparkContext=context)
+
+
+def test_a_cluster_without_a_warehouse_of_its_own_publishes_beside_the_checkpoints():
+    first, second = (cluster_session(f"hdfs://store/shared/{session}") for session in ("a1", "b2"))
+    assert output_root(first) == output_root(second) == "hdfs://store/shared/orderlens"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        output_root(cluster_session(None))
