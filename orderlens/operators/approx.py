@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.session import materialize
+
 # Relative standard deviation for distinct counts: estimates land well inside 5%.
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy, far inside 1% of n.
@@ -49,8 +51,9 @@ def approx_top_products(clean: DataFrame, min_share: float = 0.02) -> DataFrame:
     per product it saw, which is already as small as a frequency sketch and has no
     error, so the estimate equals the true count.
     """
-    counts = clean.groupBy("product").agg(F.count(F.lit(1)).alias("est_lines"))
-    total = clean.count()
+    # One row per product, stored: the total is their sum, so the lines are cleaned once.
+    counts = materialize(clean.groupBy("product").agg(F.count(F.lit(1)).alias("est_lines")))
+    total = counts.agg(F.sum("est_lines")).first()[0] or 0
     return (
         counts.filter(F.col("est_lines") >= F.lit(min_share * total))
         .orderBy(F.desc("est_lines"), "product")

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.contract import REQUIRED_COLUMNS
+from orderlens.operators import approx
 from orderlens.operators import quality as Q
 
 
@@ -47,3 +49,17 @@ def test_lines_without_a_copy_are_not_compared(lines):
 
 def test_no_line_at_all(lines):
     assert Q.with_first_copy(lines.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        approx.approx_top_products,
+    ],
+)
+def test_stored_steps_spare_a_second_cleaning(spark, lines, scratch, report):
+    folder = f"{scratch}/lines-read-once"
+    lines.select("row_no", "export_id", *REQUIRED_COLUMNS).write.mode("overwrite").parquet(folder)
+    result = report(Q.clean_orders(Q.annotate(spark.read.parquet(folder))))
+    assert not [path for path in result.inputFiles() if folder in path]
+    assert result.count() > 0
