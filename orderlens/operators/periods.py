@@ -1,6 +1,7 @@
 """Revenue over time: days, weeks, months, running totals, growth and anomalies.
 
-Everything is grouped first, so later steps work on one row per period. Running totals
+Everything is grouped first, so later steps work on one row per period. Periods that are read
+more than once are stored, so the order lines are cleaned once. Running totals
 use the bucketed prefix scan instead of a window over all periods in one task; the
 trailing four-week statistics of a day are computed by a bounded fan-out join (each day
 sends its revenue to the 28 days after it), which needs no global ordering.
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.quality_sql import with_clean_orders
 from orderlens.operators.scan import prefix_aggregate
+from orderlens.session import materialize
 
 
 def _month_index(ym: str = "year_month"):
@@ -51,14 +53,14 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
 
 def running_revenue_by_month(clean: DataFrame) -> DataFrame:
     """Monthly revenue with the running total since the first month."""
-    months = monthly_revenue(clean).withColumn("_m", _month_index())
+    months = materialize(monthly_revenue(clean).withColumn("_m", _month_index()))
     scanned = prefix_aggregate(months, "_m", "total_revenue", "sum", out="cumulative_revenue")
     return scanned.select("year_month", "total_revenue", "cumulative_revenue").orderBy("year_month")
 
 
 def month_over_month_growth(clean: DataFrame) -> DataFrame:
     """Monthly revenue against the calendar month before (a join on month - 1)."""
-    months = monthly_revenue(clean).withColumn("_m", _month_index())
+    months = materialize(monthly_revenue(clean).withColumn("_m", _month_index()))
     previous = months.select(
         (F.col("_m") + 1).alias("_m"), F.col("total_revenue").alias("previous_revenue")
     )
@@ -99,8 +101,10 @@ def refund_rate_by_month(clean: DataFrame) -> DataFrame:
 
 def category_month_revenue(clean: DataFrame) -> DataFrame:
     """Revenue and units per (category, month) with the category's share of the month."""
-    cells = clean.groupBy("category", "year_month").agg(
-        F.sum("revenue").alias("total_revenue"), F.sum("quantity").alias("total_quantity")
+    cells = materialize(
+        clean.groupBy("category", "year_month").agg(
+            F.sum("revenue").alias("total_revenue"), F.sum("quantity").alias("total_quantity")
+        )
     )
     month_totals = cells.groupBy("year_month").agg(F.sum("total_revenue").alias("_month_total"))
     joined = cells.join(month_totals, "year_month")
@@ -127,7 +131,7 @@ def category_month_rollup(clean: DataFrame) -> DataFrame:
 def daily_revenue_anomalies(clean: DataFrame, window_days: int = 28, threshold: float = 3.0) -> DataFrame:
     """Days whose revenue departs from the previous ``window_days`` days by more than
     ``threshold`` sample standard deviations. Days without rows count as 0."""
-    daily = clean.groupBy(F.to_date("date").alias("order_date")).agg(F.sum("revenue").alias("revenue"))
+    daily = materialize(clean.groupBy(F.to_date("date").alias("order_date")).agg(F.sum("revenue").alias("revenue")))
     span = daily.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
     calendar = span.select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("order_date")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.contract import REQUIRED_COLUMNS
-from orderlens.operators import approx
+from orderlens.operators import approx, periods
 from orderlens.operators import quality as Q
 
 
@@ -55,6 +55,10 @@ def test_no_line_at_all(lines):
     "report",
     [
         approx.approx_top_products,
+        periods.running_revenue_by_month,
+        periods.month_over_month_growth,
+        periods.category_month_revenue,
+        periods.daily_revenue_anomalies,
     ],
 )
 def test_stored_steps_spare_a_second_cleaning(spark, lines, scratch, report):
