@@ -14,7 +14,7 @@ from orderlens.functions import text as T
 from orderlens.functions.money import money_key
 from orderlens.operators.quality_sql import blank_sql, missing_sql, strip_sql, with_clean_orders
 from orderlens.operators.scan import prefix_aggregate
-from orderlens.session import materialize
+from orderlens.session import materialize, store
 
 
 def top_products_per_category(clean: DataFrame, n: int = 3) -> DataFrame:
@@ -142,7 +142,7 @@ def frequent_product_pairs(clean: DataFrame, min_orders: int = 20) -> DataFrame:
     """
     # Distinct (order, product) rows, stored once: the order count, the product
     # supports and the pairing all read them.
-    baskets = materialize(
+    baskets = store(
         clean.filter(F.col("order_id").isNotNull()).select("order_id", "product").distinct()
     )
     n_orders = baskets.select("order_id").distinct().count()
