@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.contract import REQUIRED_COLUMNS
-from orderlens.operators import approx, periods
+from orderlens.operators import approx, models, periods
 from orderlens.operators import quality as Q
 
 
@@ -59,6 +59,7 @@ def test_no_line_at_all(lines):
         periods.month_over_month_growth,
         periods.category_month_revenue,
         periods.daily_revenue_anomalies,
+        lambda clean: models.category_from_product_name(clean, clean.select("row_no", "product")),
     ],
 )
 def test_stored_steps_spare_a_second_cleaning(spark, lines, scratch, report):
