@@ -60,6 +60,12 @@ def test_no_line_at_all(lines):
         periods.category_month_revenue,
         periods.daily_revenue_anomalies,
         lambda clean: models.category_from_product_name(clean, clean.select("row_no", "product")),
+        lambda clean: models.refund_propensity(
+            clean,
+            clean.sparkSession.createDataFrame(
+                [("c1", "north", "new", None)], "customer_id string, region string, segment string, signup_date date"
+            ),
+        ),
     ],
 )
 def test_stored_steps_spare_a_second_cleaning(spark, lines, scratch, report):
@@ -68,3 +74,11 @@ def test_stored_steps_spare_a_second_cleaning(spark, lines, scratch, report):
     result = report(Q.clean_orders(Q.annotate(spark.read.parquet(folder))))
     assert not [path for path in result.inputFiles() if folder in path]
     assert result.count() > 0
+
+
+def test_refund_scores_come_from_one_table(lines, capsys):
+    regions = lines.sparkSession.createDataFrame(
+        [("c1", "north", "new", None)], "customer_id string, region string, segment string, signup_date date"
+    )
+    models.refund_propensity(Q.clean_orders(Q.annotate(lines)), regions).explain()
+    assert "Join" not in capsys.readouterr().out
