@@ -106,10 +106,10 @@ def test_forecast_starts_after_the_last_month_for_every_category(spark):
     assert found["gone", "2024-07"] == 0
 
 
-def cluster_session(checkpoints: str | None) -> SimpleNamespace:
+def cluster_session(checkpoints: str | None, master: str = "spark://host:7077") -> SimpleNamespace:
     """What ``output_root`` asks of a session on a cluster whose warehouse is at Spark's default."""
     settings = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse"}
-    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: checkpoints)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoints)
     return SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)), sparkContext=context)
 
 
@@ -118,3 +118,10 @@ def test_a_cluster_without_a_warehouse_of_its_own_publishes_beside_the_checkpoin
     assert output_root(first) == output_root(second) == "hdfs://store/shared/orderlens"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         output_root(cluster_session(None))
+
+
+def test_only_a_session_in_one_process_publishes_to_a_warehouse_left_at_its_default():
+    separate = cluster_session("file:/shared/a1", "local-cluster[3,4,10240]")
+    assert output_root(separate) == "file:/shared/orderlens"
+    for master in ("local", "local[*]", "local[4]"):
+        assert output_root(cluster_session("file:/shared/a1", master)) == f"file:{os.getcwd()}/spark-warehouse/orderlens"
