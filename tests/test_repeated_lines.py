@@ -82,3 +82,18 @@ def test_refund_scores_come_from_one_table(lines, capsys):
     )
     models.refund_propensity(Q.clean_orders(Q.annotate(lines)), regions).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_marks_use_every_bit_of_the_bitmaps(lines):
+    """Repeated lines, made up for the test, whose hashes fall on all 64 bits of a word."""
+    numbered = lines.filter("row_no = 1").drop("row_no", "order_id").crossJoin(lines.sparkSession.range(6000).withColumnRenamed("id", "row_no"))
+    # Orders 0 to 1999 have two equal lines each, the other 2000 one.
+    raw = numbered.withColumn("order_id", (F.col("row_no") % 4000).cast("string"))
+    single, maybe = Q.split_by_marks(Q.with_line_keys(raw))
+    orders = {r["order_id"] for r in single.select("order_id").collect()}
+    assert 1900 < len(orders) <= 2000 and min(map(int, orders)) >= 2000
+    assert maybe.filter("cast(order_id as int) < 2000").count() == 4000
+
+
+def test_looking_for_a_mark_copies_no_bitmap(lines):
+    assert dict(Q.repeated_marks(Q.with_line_keys(lines)).dtypes) == {"_bucket": "bigint", "_words": "array<bigint>"}
