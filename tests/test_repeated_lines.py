@@ -97,3 +97,8 @@ def test_marks_use_every_bit_of_the_bitmaps(lines):
 
 def test_looking_for_a_mark_copies_no_bitmap(lines):
     assert dict(Q.repeated_marks(Q.with_line_keys(lines)).dtypes) == {"_bucket": "bigint", "_words": "array<bigint>"}
+
+
+def test_validation_counts_every_further_copy(lines):
+    counts = {r["rule"]: r["violations"] for r in Q.validation_report(Q.annotate(lines)).collect()}
+    assert counts == {"duplicate_rows": 60, "blank_customer_id": 45, "quantity_not_positive": 3}
